@@ -22,11 +22,13 @@ from strata.operators.profile import (
     counts_by_frequency,
     counts_by_value,
     failed_cast_counts,
+    inferred_types,
     key_duplicates,
     lineage_preview,
     null_counts,
     null_profile,
     orphan_report,
+    schema_rows,
     table_summary,
     temporal_violations,
     timeline_violations,

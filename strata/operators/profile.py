@@ -342,3 +342,26 @@ def lineage_preview(df: DataFrame, n: int = 2) -> DataFrame:
     """The lineage columns of the first ``n`` rows in lineage order, a deterministic peek at provenance."""
     cols = list(LINEAGE_COLUMNS)
     return df.select(*cols).orderBy(*cols).limit(n)
+
+
+def schema_rows(df: DataFrame) -> DataFrame:
+    """One row per column: position (1-based), column_name and data_type in simple form."""
+    spark = df.sparkSession
+    rows = [(i, f.name, f.dataType.simpleString()) for i, f in enumerate(df.schema.fields, start=1)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
+# Inferred CSV types reported as they are; other inferred types fall back to
+# text, except decimals, which are numbers too wide for bigint.
+_INFERRED_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp"}
+
+
+def inferred_types(df: DataFrame, table_name: str) -> DataFrame:
+    """One row per column of a type-inferred read: table_name, column_name, inferred_type."""
+    spark = df.sparkSession
+    rows = []
+    for f in df.schema.fields:
+        name = f.dataType.simpleString()
+        kind = "double" if name.startswith("decimal") else _INFERRED_NAMES.get(name, "string")
+        rows.append((table_name, f.name, kind))
+    return spark.createDataFrame(rows, "table_name string, column_name string, inferred_type string")
