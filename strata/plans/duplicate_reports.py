@@ -74,3 +74,57 @@ def geolocation_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
 def order_items_exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Order lines delivered more than once with identical content, with their number of copies."""
     return exact_copies(TableFolder(root).read(spark, "order_items"))
+
+
+# Reference queries in DuckDB SQL over the stored tables; tests compare each report with its query.
+
+_REVIEW_OTHERS = "order_id, review_score, review_comment_title, review_comment_message, review_creation_date, review_answer_timestamp"
+
+REVIEW_GRAIN_CHECK_SQL = """
+SELECT count(*)::BIGINT AS rows,
+       count(DISTINCT row(review_id))::BIGINT AS distinct_review_ids,
+       count(DISTINCT row(review_id, order_id))::BIGINT AS distinct_pairs,
+       (count(*) - count(DISTINCT row(review_id)))::BIGINT AS review_id_surplus,
+       (count(*) - count(DISTINCT row(review_id, order_id)))::BIGINT AS pair_surplus
+FROM order_reviews
+"""
+
+REVIEW_DUPLICATE_TIES_SQL = f"""
+SELECT review_id, count(*)::BIGINT AS rows, count(DISTINCT row({_REVIEW_OTHERS}))::BIGINT AS variants,
+       CASE WHEN count(DISTINCT row({_REVIEW_OTHERS})) = 1 THEN 'exact' ELSE 'conflict' END AS class
+FROM order_reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+REVIEW_ROW_SIGNATURE_SQL = "SELECT review_id, " + " || '||' || ".join(
+    f"coalesce({c}, '<<NULL>>')" for c in _REVIEW_OTHERS.split(", ")
+) + " AS row_signature FROM order_reviews"
+
+REVIEW_DUPLICATE_ROWS_SQL = """
+SELECT r.* FROM order_reviews r
+WHERE r.review_id IN (SELECT review_id FROM order_reviews WHERE review_id IS NOT NULL GROUP BY review_id HAVING count(*) > 1)
+"""
+
+REVIEW_DUPLICATE_IDS_SQL = """
+SELECT review_id, count(*)::BIGINT AS count FROM order_reviews GROUP BY review_id HAVING count(*) > 1
+"""
+
+REVIEW_CONFLICT_EXAMPLE_SQL = f"""
+SELECT r.* FROM order_reviews r
+WHERE r.review_id = (SELECT min(review_id) FROM (
+    SELECT review_id FROM order_reviews WHERE review_id IS NOT NULL GROUP BY review_id
+    HAVING count(*) > 1 AND count(DISTINCT row({_REVIEW_OTHERS})) > 1))
+"""
+
+GEOLOCATION_DUPLICATE_CLASSES_SQL = """
+SELECT geolocation_zip_code_prefix, count(*)::BIGINT AS rows,
+       count(DISTINCT row(geolocation_lat, geolocation_lng, geolocation_city, geolocation_state))::BIGINT AS variants,
+       (count(*) - count(DISTINCT row(geolocation_lat, geolocation_lng, geolocation_city, geolocation_state)))::BIGINT AS copies,
+       CASE WHEN count(DISTINCT row(geolocation_lat, geolocation_lng, geolocation_city, geolocation_state)) = 1
+            THEN 'exact' ELSE 'conflict' END AS class
+FROM geolocation GROUP BY geolocation_zip_code_prefix HAVING count(*) > 1
+"""
+
+ORDER_ITEMS_EXACT_COPIES_SQL = """
+SELECT order_id, order_item_id, product_id, seller_id, shipping_limit_date, price, freight_value, count(*)::BIGINT AS copies
+FROM order_items GROUP BY ALL HAVING count(*) > 1
+"""

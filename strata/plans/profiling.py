@@ -33,12 +33,14 @@ from strata.operators.transform import apply_types, lookup_enrich, stamp_ingesti
 from strata.plans.silver import category_gate, unknown_categories
 from strata.sources.storage import scratch_path
 from strata.sources.tables import TableFolder, table_overwrite, table_scan
+from strata.functions.sql import sql_typed
 from strata.specs import (
     DEFAULT_RUN_INSTANT,
     DISTRIBUTION_COLUMNS,
     MARKETPLACE,
     ORDER_TIMELINE_RULES,
     ORDER_TIMES,
+    SOURCE_COLUMNS,
     Dataset,
 )
 
@@ -206,3 +208,126 @@ def require_review_grain(spark: SparkSession, root: str) -> tuple[int, int]:
     """(rows, distinct (review_id, order_id) pairs) of stored reviews; raises when a pair repeats."""
     reviews = TableFolder(root).read(spark, "order_reviews", ["review_id", "order_id"])
     return require_unique_key(reviews, ["review_id", "order_id"], label="order_reviews")
+
+
+# Reference queries in DuckDB SQL over the stored tables, registered as views
+# under their table names; tests compare each report with its query.
+
+ORDER_STATUS_DISTRIBUTION_SQL = """
+SELECT order_status, count(*)::BIGINT AS count
+FROM purchase_orders GROUP BY order_status
+ORDER BY count DESC, order_status ASC NULLS LAST
+"""
+
+ORDER_DATE_RANGES_SQL = "SELECT " + ", ".join(
+    f"min({sql_typed(c, 'timestamp')}) AS min_{c}, max({sql_typed(c, 'timestamp')}) AS max_{c}" for c in ORDER_TIMES
+) + " FROM purchase_orders"
+
+DELIVERED_BEFORE_PURCHASE_SQL = f"""
+SELECT order_id, purchased AS order_purchase_timestamp, delivered AS order_delivered_customer_date
+FROM (SELECT order_id, {sql_typed('order_purchase_timestamp', 'timestamp')} AS purchased,
+             {sql_typed('order_delivered_customer_date', 'timestamp')} AS delivered
+      FROM purchase_orders)
+WHERE delivered < purchased
+"""
+
+ORDER_TIMELINE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{rule}' AS rule, '{later}' AS later_column, '{earlier}' AS earlier_column, "
+    f"count(*) FILTER (WHERE {sql_typed(later, 'timestamp')} < {sql_typed(earlier, 'timestamp')})::BIGINT AS violations "
+    f"FROM purchase_orders"
+    for rule, later, earlier in ORDER_TIMELINE_RULES
+)
+
+REVIEW_SCORE_DISTRIBUTION_SQL = f"""
+SELECT {sql_typed('review_score', 'int')} AS review_score, count(*)::BIGINT AS count
+FROM order_reviews GROUP BY 1 ORDER BY 1 ASC NULLS FIRST
+"""
+
+TABLE_COLUMN_RANGES_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, min({sql_typed(c, 'timestamp')}) AS min_value, "
+    f"max({sql_typed(c, 'timestamp')}) AS max_value, count(*) FILTER (WHERE {sql_typed(c, 'timestamp')} IS NULL)::BIGINT AS nulls "
+    f"FROM {t}"
+    for t in ("purchase_orders", "order_items", "order_reviews")
+    for c, ty in MARKETPLACE[t].types.items()
+    if ty == "timestamp"
+)
+
+VALUE_DISTRIBUTIONS_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS value, count(*)::BIGINT AS count FROM {t} GROUP BY {c}"
+    for t, c in DISTRIBUTION_COLUMNS
+)
+
+CAST_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS target_type, nulls_before, nulls_after, "
+    f"nulls_after - nulls_before AS new_nulls, nulls_after > nulls_before AS flagged FROM ("
+    f"SELECT count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls_before, "
+    f"count(*) FILTER (WHERE {sql_typed(c, ty)} IS NULL)::BIGINT AS nulls_after FROM {t})"
+    for t, c, ty in MARKETPLACE.cast_columns()
+)
+
+CAST_FAILURES_BY_VALUE_SQL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS raw_value, '{ty}' AS target_type, count(*)::BIGINT AS rows "
+    f"FROM {t} WHERE {c} IS NOT NULL AND {sql_typed(c, ty)} IS NULL GROUP BY {c}"
+    for t, c, ty in MARKETPLACE.cast_columns()
+)
+
+PRODUCT_UNKNOWN_COUNT_SQL = """
+SELECT count(*)::BIGINT AS products,
+       count(*) FILTER (WHERE p.product_category_name IS NULL)::BIGINT AS null_category,
+       count(*) FILTER (WHERE p.product_category_name IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM category_translation c WHERE c.product_category_name = p.product_category_name))::BIGINT AS untranslated,
+       (count(*) FILTER (WHERE p.product_category_name IS NULL) + count(*) FILTER (WHERE p.product_category_name IS NOT NULL AND NOT EXISTS (
+           SELECT 1 FROM category_translation c WHERE c.product_category_name = p.product_category_name)))::BIGINT AS unknown_english
+FROM products p
+"""
+
+UNTRANSLATED_CATEGORIES_SQL = """
+SELECT product_category_name, count(*)::BIGINT AS products
+FROM products p
+WHERE product_category_name IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM category_translation c WHERE c.product_category_name = p.product_category_name)
+GROUP BY product_category_name
+"""
+
+CATEGORY_LOOKUP_GATE_SQL = """
+SELECT count(*)::BIGINT AS rows, count(DISTINCT row(product_category_name))::BIGINT AS distinct_keys, true AS passed
+FROM category_translation
+"""
+
+PRODUCT_CATEGORY_LOOKUP_SQL = """
+SELECT p.*, c.product_category_name_english
+FROM products p LEFT JOIN category_translation c ON c.product_category_name = p.product_category_name
+"""
+
+PROFILE_KEY_DUPLICATES_SQL = " UNION ALL ".join(
+    f"SELECT '{t.name}' AS table_name, '{','.join(t.key)}' AS key_columns, count(*)::BIGINT AS rows, "
+    f"count(DISTINCT row({', '.join(t.key)}))::BIGINT AS distinct_keys, "
+    f"(count(*) - count(DISTINCT row({', '.join(t.key)})))::BIGINT AS surplus FROM {t.name}"
+    for t in MARKETPLACE.tables.values()
+    if t.key
+)
+
+PROFILE_NULL_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT * FROM (SELECT '{t}' AS table_name, '{c}' AS column_name, "
+    f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS null_count, count(*)::BIGINT AS rows, "
+    f"CASE WHEN count(*) > 0 THEN ((count(*) FILTER (WHERE {c} IS NULL) * 20000 + count(*)) // (2 * count(*)))::DOUBLE / 100 END AS null_pct "
+    f"FROM {t}) WHERE null_count > 0"
+    for t, columns in SOURCE_COLUMNS.items()
+    for c in columns
+)
+
+PROFILE_ORPHANS_SQL = " UNION ALL ".join(
+    f"SELECT '{fk.child}' AS child_table, '{fk.child_column}' AS child_column, '{fk.parent}' AS parent_table, "
+    f"'{fk.parent_column}' AS parent_column, count(*)::BIGINT AS orphan_rows, "
+    f"count(*) FILTER (WHERE ch.{fk.child_column} IS NULL)::BIGINT AS null_keys "
+    f"FROM {fk.child} ch WHERE NOT EXISTS (SELECT 1 FROM {fk.parent} pa WHERE pa.{fk.parent_column} = ch.{fk.child_column})"
+    for fk in MARKETPLACE.foreign_keys
+)
+
+STAMP_INGESTION_SQL = """
+SELECT *, 'customers.csv' AS _source_file, 'csv' AS _source_format,
+       TIMESTAMP '2024-01-01 00:00:00' AS _ingestion_timestamp
+FROM customers
+"""
+
+TABLE_OVERWRITE_SQL = "SELECT * FROM purchase_orders"

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.functions.sql import sql_select_typed, sql_typed
 from strata.operators.profile import null_profile, uncovered_keys, union_all
 from strata.operators.transform import stamp_ingestion
 from strata.plans.silver import (
@@ -27,7 +28,7 @@ from strata.plans.silver import (
 )
 from strata.sources.storage import scratch_path
 from strata.sources.tables import TableFolder
-from strata.specs import DEFAULT_RUN_INSTANT, MARKETPLACE, REVIEW_GRAIN, Dataset
+from strata.specs import DEFAULT_RUN_INSTANT, MARKETPLACE, REVIEW_GRAIN, SOURCE_COLUMNS, Dataset
 
 
 def stored_as_bronze(
@@ -157,3 +158,57 @@ __all__ = [
     "zip_coverage",
     "zip_coverage_of",
 ]
+
+
+# Reference queries in DuckDB SQL over the stored tables, with the run instant
+# fixed at the default; tests compare each silver table with its query.
+
+_AT_SQL = "TIMESTAMP '2024-01-01 00:00:00'"
+
+
+def _silver_sql(table: str) -> str:
+    spec = MARKETPLACE[table]
+    return (
+        f"SELECT {sql_select_typed(list(SOURCE_COLUMNS[table]), spec.types)}, "
+        f"'{spec.landing_file}' AS _source_file, '{spec.landing_format}' AS _source_format, "
+        f"{_AT_SQL} AS _ingestion_timestamp, {_AT_SQL} AS _silver_processed_timestamp FROM {table}"
+    )
+
+
+SILVER_ORDERS_SQL = _silver_sql("purchase_orders")
+SILVER_ORDER_ITEMS_SQL = _silver_sql("order_items")
+SILVER_ORDER_PAYMENTS_SQL = _silver_sql("order_payments")
+SILVER_CUSTOMERS_SQL = _silver_sql("customers")
+SILVER_SELLERS_SQL = _silver_sql("sellers")
+SILVER_CATEGORY_TRANSLATION_SQL = _silver_sql("category_translation")
+SILVER_ORDER_REVIEWS_SQL = _silver_sql("order_reviews")
+
+SILVER_PRODUCTS_SQL = (
+    "SELECT product_id, coalesce(p.product_category_name, 'unknown') AS product_category_name, "
+    + ", ".join(f"{sql_typed(c, 'int')} AS {c}" for c in SOURCE_COLUMNS["products"][2:])
+    + ", coalesce(c.product_category_name_english, 'unknown') AS product_category_name_english, "
+    f"'products.csv' AS _source_file, 'csv' AS _source_format, {_AT_SQL} AS _ingestion_timestamp, "
+    f"{_AT_SQL} AS _silver_processed_timestamp "
+    "FROM products p LEFT JOIN category_translation c ON c.product_category_name = p.product_category_name"
+)
+
+_TYPED_GEO = (
+    f"(SELECT {sql_typed('geolocation_zip_code_prefix', 'int')} AS zip, {sql_typed('geolocation_lat', 'double')} AS lat, "
+    f"{sql_typed('geolocation_lng', 'double')} AS lng, geolocation_city AS city, geolocation_state AS state FROM geolocation)"
+)
+
+SILVER_GEOLOCATION_SQL = f"""
+SELECT m.zip AS geolocation_zip_code_prefix, m.lat AS geolocation_lat, m.lng AS geolocation_lng,
+       p.city AS geolocation_city, p.state AS geolocation_state, {_AT_SQL} AS _silver_processed_timestamp
+FROM (SELECT zip, avg(lat) AS lat, avg(lng) AS lng FROM {_TYPED_GEO} GROUP BY zip) m
+JOIN (SELECT zip, city, state, row_number() OVER (
+          PARTITION BY zip ORDER BY n DESC, city ASC NULLS LAST, state ASC NULLS LAST) AS rank
+      FROM (SELECT zip, city, state, count(*) AS n FROM {_TYPED_GEO} GROUP BY zip, city, state)) p
+  ON p.zip = m.zip AND p.rank = 1
+"""
+
+ZIP_COVERAGE_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{t}' AS source_table, z AS zip_code_prefix FROM (SELECT {sql_typed(c, 'int')} AS z FROM {t}) s "
+    f"WHERE NOT EXISTS (SELECT 1 FROM {_TYPED_GEO} g WHERE g.zip = s.z)"
+    for t, c in (("customers", "customer_zip_code_prefix"), ("sellers", "seller_zip_code_prefix"))
+)

@@ -192,3 +192,44 @@ SKEW_COLUMNS = (
 
 # Placeholder written where a product has no category or no translation.
 UNKNOWN = "unknown"
+
+# Columns of each landing source, in file order.
+SOURCE_COLUMNS = {
+    "purchase_orders": ("order_id", "customer_id", "order_status", *_ORDER_TIMES),
+    "order_items": (
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        "shipping_limit_date",
+        "price",
+        "freight_value",
+    ),
+    "order_payments": ("order_id", "payment_sequential", "payment_type", "payment_installments", "payment_value"),
+    "order_reviews": (
+        "review_id",
+        "order_id",
+        "review_score",
+        "review_comment_title",
+        "review_comment_message",
+        "review_creation_date",
+        "review_answer_timestamp",
+    ),
+    "customers": (
+        "customer_id",
+        "customer_unique_id",
+        "customer_zip_code_prefix",
+        "customer_city",
+        "customer_state",
+    ),
+    "products": ("product_id", "product_category_name", *_PRODUCT_MEASURES),
+    "sellers": ("seller_id", "seller_zip_code_prefix", "seller_city", "seller_state"),
+    "geolocation": (
+        "geolocation_zip_code_prefix",
+        "geolocation_lat",
+        "geolocation_lng",
+        "geolocation_city",
+        "geolocation_state",
+    ),
+    "category_translation": ("product_category_name", "product_category_name_english"),
+}
