@@ -27,7 +27,7 @@ from strata.plans.silver import (
     refine_typed,
 )
 from strata.plans.silver_tables import zip_coverage_of
-from strata.sources.tables import Lakehouse, table_scan
+from strata.sources.tables import Lakehouse, table_overwrite, table_scan
 from strata.specs import MARKETPLACE, REVIEW_GRAIN, Dataset
 
 REPORT_SCHEMA = "layer string, table_name string, rows bigint"
@@ -69,7 +69,10 @@ def refresh_lakehouse(
     dataset: Dataset = MARKETPLACE,
     fmt: str = "parquet",
 ) -> tuple[DataFrame, DataFrame]:
-    """Refresh bronze and silver from ``landing_root``; return (rows per written table, uncovered zips)."""
+    """Refresh bronze and silver from ``landing_root``; return (rows per written table, uncovered zips).
+
+    The uncovered zips are stored as the ``reports_zip_coverage`` table of the lakehouse.
+    """
     moment = instant(at)
     lake = Lakehouse(lakehouse_root, fmt)
     sources = {s.table: s for s in landing_sources(landing_root, dataset)}
@@ -94,5 +97,6 @@ def refresh_lakehouse(
             result = refine_typed(bronze[name], name, types, moment, out, on_error, fmt)
         stored[name] = result.table
         report.append(("silver", name, result.rows))
-    coverage = zip_coverage_of(stored["customers"], stored["sellers"], stored["geolocation"])
-    return spark.createDataFrame(report, REPORT_SCHEMA), coverage
+    coverage_path = lake.path("reports", "zip_coverage")
+    table_overwrite(zip_coverage_of(stored["customers"], stored["sellers"], stored["geolocation"]), coverage_path, fmt)
+    return spark.createDataFrame(report, REPORT_SCHEMA), table_scan(spark, coverage_path, fmt=fmt)
