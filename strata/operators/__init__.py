@@ -10,7 +10,7 @@ from strata.operators.duplicates import (
     exact_copies,
 )
 from strata.operators.gates import GateError, key_counts, require_key_preservation, require_unique_key
-from strata.operators.keys import minimal_keys, minimal_keys_report
+from strata.operators.keys import minimal_keys, minimal_keys_of_tables, minimal_keys_report
 from strata.operators.merge import merge_into, upsert
 from strata.operators.profile import (
     cast_audit,

@@ -2,60 +2,89 @@
 
 Candidates are checked level by level (one, two, then three columns). A set
 that contains a unique set is never a candidate, so each unique set found is
-minimal. Every level is one Spark job: each row emits one encoded key per
-candidate, distinct (candidate, key) pairs are counted per candidate, and a
-candidate is unique when its count equals the row count. A table with a
-repeated full row has no unique set, which a first job checks.
+minimal. Every level is one Spark job for all tables: each row emits one
+encoded key per candidate, distinct (table, candidate, key) triples are counted
+per candidate, and a candidate is unique when its count equals the row count.
+Partial aggregation removes repeated keys before the shuffle, so a hot value
+does not skew it. A table with a repeated full row has no unique set, which a
+first job checks for every table at once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions import encoded_key, exact_key
+from strata.operators.profile import union_all
 
 
-def _distinct_per_candidate(df: DataFrame, candidates: list[tuple[str, ...]]) -> dict[int, int]:
-    keyed = df.select(
+def _keyed(df: DataFrame, table: int, candidates: list[tuple[str, ...]]) -> DataFrame:
+    return df.select(
         F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(i).alias("candidate"), encoded_key(cols).alias("key"))
+                    F.struct(
+                        F.lit(table).alias("table"), F.lit(i).alias("candidate"), encoded_key(cols).alias("key")
+                    )
                     for i, cols in enumerate(candidates)
                 ]
             )
         )
     )
-    counts = keyed.distinct().groupBy("candidate").agg(F.count(F.lit(1)).alias("n")).collect()
-    return {int(r["candidate"]): int(r["n"]) for r in counts}
 
 
-def minimal_keys(df: DataFrame, max_columns: int = 3) -> list[tuple[str, ...]]:
-    """All minimal unique column sets of up to ``max_columns`` columns, in table column order."""
-    columns = list(df.columns)
-    stats = df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(exact_key(columns)).alias("full")).first()
-    rows, full = int(stats["rows"]), int(stats["full"])
-    if full != rows:
-        return []
-    found: list[tuple[str, ...]] = []
-    for size in range(1, min(max_columns, len(columns)) + 1):
-        candidates = [
-            combo
-            for combo in combinations(columns, size)
-            if not any(set(u) <= set(combo) for u in found)
-        ]
+def minimal_keys_of_tables(tables: Mapping[str, DataFrame], max_columns: int = 3) -> dict[str, list[tuple[str, ...]]]:
+    """All minimal unique column sets of up to ``max_columns`` columns for each table.
+
+    One job checks every table for a repeated full row; then each level is one
+    job over all tables that still have candidates.
+    """
+    names = list(tables)
+    frames = [tables[n] for n in names]
+    stats = union_all(
+        df.agg(
+            F.lit(i).alias("table"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct(exact_key(df.columns)).alias("full"),
+        )
+        for i, df in enumerate(frames)
+    ).collect()
+    rows = {int(r["table"]): int(r["rows"]) for r in stats}
+    open_tables = {int(r["table"]) for r in stats if r["rows"] == r["full"]}
+    found: dict[int, list[tuple[str, ...]]] = {i: [] for i in range(len(frames))}
+    for size in range(1, max_columns + 1):
+        candidates = {
+            i: [
+                combo
+                for combo in combinations(frames[i].columns, size)
+                if not any(set(u) <= set(combo) for u in found[i])
+            ]
+            for i in open_tables
+            if size <= len(frames[i].columns)
+        }
+        candidates = {i: c for i, c in candidates.items() if c}
         if not candidates:
             break
-        counts = _distinct_per_candidate(df, candidates)
-        found += [c for i, c in enumerate(candidates) if counts.get(i, 0) == rows]
-    return found
+        keyed = union_all(_keyed(frames[i], i, c) for i, c in candidates.items())
+        counts = keyed.distinct().groupBy("table", "candidate").agg(F.count(F.lit(1)).alias("n")).collect()
+        distinct = {(int(r["table"]), int(r["candidate"])): int(r["n"]) for r in counts}
+        for i, combos in candidates.items():
+            found[i] += [c for j, c in enumerate(combos) if distinct.get((i, j), 0) == rows[i]]
+    return {names[i]: found[i] for i in range(len(frames))}
+
+
+def minimal_keys(df: DataFrame, max_columns: int = 3) -> list[tuple[str, ...]]:
+    """All minimal unique column sets of up to ``max_columns`` columns, in table column order."""
+    return minimal_keys_of_tables({"table": df}, max_columns)["table"]
 
 
-def minimal_keys_report(df: DataFrame, table_name: str, max_columns: int = 3) -> DataFrame:
-    """One row per minimal unique set: table_name, key_columns (joined by ','), size."""
-    spark = df.sparkSession
-    rows = [(table_name, ",".join(k), len(k)) for k in minimal_keys(df, max_columns)]
+def minimal_keys_report(tables: Mapping[str, DataFrame], max_columns: int = 3) -> DataFrame:
+    """One row per table and minimal unique set: table_name, key_columns (joined by ','), size."""
+    spark = next(iter(tables.values())).sparkSession
+    found = minimal_keys_of_tables(tables, max_columns)
+    rows = [(t, ",".join(k), len(k)) for t, keys in found.items() for k in keys]
     return spark.createDataFrame(rows, "table_name string, key_columns string, size int")

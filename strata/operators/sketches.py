@@ -1,7 +1,9 @@
 """Approximate counting for planning at scale: distinct keys, heavy values and coverage.
 
-- Distinct counts use HyperLogLog++ (``approx_count_distinct``), a fixed-size
-  buffer per task merged across tasks: no shuffle of the keys themselves.
+- Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+  DataSketches), one compact binary buffer per task merged across tasks: no
+  shuffle of the keys themselves. Keys are sketched as their exact text
+  encoding, so composite keys and NULLs count exactly as distinct values do.
 - Heavy values use a Misra-Gries summary per partition (Agarwal et al.,
   "Mergeable Summaries", 2012). With ``k`` counters a summary undercounts any
   value by at most ``n / (k + 1)``, and summaries merge by adding counters, so
@@ -21,21 +23,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions import exact_key
+from strata.functions import encoded_key
 
-# Relative standard deviation of the HyperLogLog++ estimates: 1%, so a 5%
-# error bound is five standard deviations.
-DISTINCT_RSD = 0.01
+# Sketch size: 2^14 buckets give a relative standard error of about 0.8%, so a
+# 5% error bound is over six standard errors.
+SKETCH_LG_K = 14
 
 
-def approx_distinct(columns: Sequence[str], rsd: float = DISTINCT_RSD) -> Column:
+def approx_distinct(columns: Sequence[str], lg_k: int = SKETCH_LG_K) -> Column:
     """Estimated distinct combinations of ``columns``, NULL counting as a value."""
-    return F.approx_count_distinct(exact_key(columns), rsd)
+    return F.round(F.hll_sketch_estimate(F.hll_sketch_agg(encoded_key(columns), lg_k))).cast("long")
 
 
-def approx_key_duplicates(df: DataFrame, table_name: str, key: Sequence[str], rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_key_duplicates(df: DataFrame, table_name: str, key: Sequence[str], lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: exact rows, estimated distinct keys and estimated surplus rows."""
-    return df.agg(F.count(F.lit(1)).alias("rows"), approx_distinct(key, rsd).alias("approx_distinct_keys")).select(
+    return df.agg(F.count(F.lit(1)).alias("rows"), approx_distinct(key, lg_k).alias("approx_distinct_keys")).select(
         F.lit(table_name).alias("table_name"),
         F.lit(",".join(key)).alias("key_columns"),
         "rows",
@@ -44,7 +46,7 @@ def approx_key_duplicates(df: DataFrame, table_name: str, key: Sequence[str], rs
     )
 
 
-def approx_uncovered(df: DataFrame, key: Column, dim: DataFrame, dim_key: Column, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_uncovered(df: DataFrame, key: Column, dim: DataFrame, dim_key: Column, lg_k: int = SKETCH_LG_K) -> DataFrame:
     """One row: the estimated number of distinct ``key`` values equal to no ``dim_key`` value.
 
     NULL counts as one uncovered value. The anti-join keeps rows, not distinct
@@ -53,7 +55,7 @@ def approx_uncovered(df: DataFrame, key: Column, dim: DataFrame, dim_key: Column
     values = df.select(key.alias("value"))
     known = dim.select(dim_key.alias("value"))
     uncovered = values.join(known, values["value"] == known["value"], "left_anti")
-    return uncovered.agg(F.approx_count_distinct(F.struct("value"), rsd).alias("approx_uncovered"))
+    return uncovered.agg(approx_distinct(["value"], lg_k).alias("approx_uncovered"))
 
 
 _SUMMARY_SCHEMA = T.StructType(

@@ -15,7 +15,7 @@ from strata.specs import MARKETPLACE, SKEW_COLUMNS, Dataset
 
 
 def approx_distinct_keys(spark: SparkSession, root: str, dataset: Dataset = MARKETPLACE) -> DataFrame:
-    """Per table: exact rows, estimated distinct keys (HyperLogLog++, 1% standard error) and surplus."""
+    """Per table: exact rows, estimated distinct keys (HyperLogLog sketch, about 0.8% standard error) and surplus."""
     folder = TableFolder(root)
     parts = []
     for spec in dataset.tables.values():
@@ -52,7 +52,7 @@ def approx_uncovered_zips(spark: SparkSession, root: str) -> DataFrame:
 def discover_minimal_keys(spark: SparkSession, root: str, max_columns: int = 3, dataset: Dataset = MARKETPLACE) -> DataFrame:
     """Every minimal column set of up to ``max_columns`` columns that identifies each table's rows."""
     folder = TableFolder(root)
-    return union_all(minimal_keys_report(folder.read(spark, t), t, max_columns) for t in dataset.names)
+    return minimal_keys_report({t: folder.read(spark, t) for t in dataset.names}, max_columns)
 
 
 # Order nodes sort before review nodes, so a component's smallest node is its smallest order.
