@@ -261,8 +261,10 @@ def _value_counts(df: DataFrame, column: str) -> DataFrame:
 def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Per reference: child rows whose value equals no parent value, and how many of them are NULL.
 
-    Child values are counted first, so the anti-join sees one row per distinct
-    value instead of every row and a hot value cannot skew it.
+    Child values are counted with map-side partial aggregation. The optimizer
+    may push the anti-join below that count (it only involves the grouping
+    key); with a small parent it is then a broadcast filter on the scan, and
+    with a large one a shuffle join whose hot keys adaptive execution splits.
     """
     parts = []
     for fk in foreign_keys:
