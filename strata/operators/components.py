@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.sources.storage import checkpoint_root
+
 
 def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
     return edges.groupBy("hi").agg(F.min("lo").alias("m"))
@@ -51,6 +53,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     ``src`` and ``dst`` must share a comparable type; self-loops and repeated
     edges are ignored. Nodes that appear on no edge are not in the result.
     """
+    checkpoint_root(edges.sparkSession)
     current = (
         edges.select(F.greatest(src, dst).alias("hi"), F.least(src, dst).alias("lo"))
         .filter(F.col("hi") != F.col("lo"))

@@ -19,6 +19,7 @@ from strata.functions import typed
 from strata.operators.gates import GateError, require_key_preservation, require_unique_key
 from strata.operators.profile import cast_audit
 from strata.operators.transform import apply_types, collapse_by_key, fill_defaults, lookup_enrich, stamp_processed
+from strata.sources.storage import checkpoint_root
 from strata.sources.tables import table_overwrite, table_scan
 from strata.specs import LINEAGE_COLUMNS, REVIEW_GRAIN, UNKNOWN
 
@@ -180,6 +181,7 @@ def refine_locations(
     """
     audit = audited(bronze, types, table_name, on_error)
     typed_rows = apply_types(bronze, types)
+    checkpoint_root(bronze.sparkSession)
     collapsed = collapse_by_key(typed_rows, key, list(mean), list(mode)).checkpoint()
     stats = collapsed.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
     distinct_keys, null_keys = int(stats["keys"]), int(stats["nulls"])
