@@ -18,7 +18,8 @@ def text_slices(
     """
     for batch in batches:
         column = batch.column(text)
-        raw = column.cast(pa.large_string() if pa.types.is_string(column.type) else pa.large_binary()).fill_null("")
+        kind = pa.large_binary() if pa.types.is_binary(column.type) else pa.large_string()
+        raw = column.cast(kind).fill_null(pa.scalar(b"", pa.large_binary()).cast(kind))
         offsets = np.frombuffer(raw.buffers()[1], np.int64)[raw.offset : raw.offset + len(raw) + 1] if len(raw) else np.zeros(1, np.int64)
         data = np.frombuffer(raw.buffers()[2] or b"", np.uint8)
         row = 0

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, language_id, packing, sharding
+from strata.llm import decontaminate, exact_dedup, language_id, packing, phrase_graph, sharding, suffix_dedup
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
@@ -57,3 +57,17 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     filters = language_id.learn_languages(docs.filter(~held_out))
     predicted = language_id.predict_languages(docs.select("doc_id", "text"), filters)
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_bytes_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 50 bytes that an earlier one has."""
+    docs = TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"])
+    cut = suffix_dedup.remove_repeated_bytes(docs)
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_phrases_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without sequences of 20 words that occur earlier."""
+    docs = TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"])
+    cut = phrase_graph.remove_repeated_phrases(docs)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
