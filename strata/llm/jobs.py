@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, language_id, packing, phrase_graph, sharding, suffix_dedup
+from strata.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, phrase_graph, sharding, suffix_dedup
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
@@ -71,3 +71,8 @@ def repeated_phrases_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"])
     cut = phrase_graph.remove_repeated_phrases(docs)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near-duplicates of each document, with the number of links found to it."""
+    return near_dedup.near_duplicates(TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"]))
