@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, language_id, near_dedup, packing, phrase_graph, sharding, suffix_dedup
+from strata.llm import decontaminate, exact_dedup, html_extract, language_id, near_dedup, packing, phrase_graph, sharding, suffix_dedup, warc
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
@@ -76,3 +76,30 @@ def repeated_phrases_removed(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The class of near-duplicates of each document, with the number of links found to it."""
     return near_dedup.near_duplicates(TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"]))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write every page to WARC archives and report each as the archives give it back."""
+    path = Staging(spark, "warc").path("archives")
+    warc.write_archives(TableFolder(sf_dir).read(spark, "pages", ["page_id", "url", "html"]), path)
+    records = warc.read_archives(spark, path).filter("error IS NULL").select(
+        warc.page_number("record_id").cast("long").alias("page_id"),
+        F.octet_length("payload").cast("long").alias("own_bytes"),
+        "payload_digest",
+        F.col("type").alias("record_type"),
+        warc.page_number("refers_to").cast("long").alias("refers_to"),
+    )
+    records = Staging(spark, "warc-records").keep(records, "records")
+    responses = (
+        records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("own_bytes").alias("first_bytes"))
+    )
+    return records.join(responses, ["refers_to", "payload_digest"], "left").select(
+        "page_id", F.coalesce("first_bytes", "own_bytes").alias("payload_bytes"), "payload_digest", "record_type", "refers_to"
+    )
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = TableFolder(sf_dir).read(spark, "pages", ["page_id", "url", "html"])
+    texts = html_extract.extract_main_text(pages, html_extract.train_labeller(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
