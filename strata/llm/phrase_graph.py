@@ -45,8 +45,7 @@ def remove_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "t
         "paths",
     )
     spans = staging.keep(_repeated_spans(paths, length), "spans")
-    staging.drop("shared")
-    staging.drop("paths")
+    staging.drop("shared", "paths")
     kind = docs.schema[key].dataType.simpleString()
     return (
         repeats.with_marks(texts, spans)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gc
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,21 +25,26 @@ class Staging:
         return f"{self.root}/{name}"
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return it as read back, with the shuffle files behind it released."""
-        df.write.option("compression", "zstd").parquet(self.path(name))
-        schema = df.schema
-        del df
+        """Write ``df`` and return it as read back."""
         self._release_shuffles()
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        df.write.option("compression", "zstd").parquet(self.path(name))
+        return self.spark.read.schema(df.schema).parquet(self.path(name))
 
-    def drop(self, name: str) -> None:
+    def drop(self, *names: str) -> None:
+        """Remove tables that were kept, and the shuffle files of all finished steps."""
         jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self._release_shuffles()
 
     def _release_shuffles(self) -> None:
         # Spark deletes a shuffle's files only once the driver's JVM has collected the plan that
         # refers to it. Between steps that each move the whole corpus, waiting for that would
-        # hold several copies of it on the executors' disks.
+        # hold several copies of it on the executors' disks. Python tells the JVM within a second
+        # what it no longer uses; objects with finalizers go in the second collection.
         gc.collect()
-        self.spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
+        for _ in range(2):
+            self.spark.sparkContext._jvm.System.gc()
+            time.sleep(0.3)
