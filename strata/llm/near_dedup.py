@@ -9,11 +9,12 @@ of their k-mer sequences, within the band that the required similarity leaves, d
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.buffers import text_slices
@@ -121,36 +122,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     staging = Staging(docs.sparkSession, "near-dedup")
     keyed = docs.filter(F.col(key).isNotNull())
     texts = keyed.select(document_order(key).alias("_doc"), F.lower(text).alias("text"))
-    sketches = staging.keep(texts.mapInArrow(_sketches, "_doc bigint, sketch bigint"), "sketches")
-    crowded = sketches.groupBy("sketch").agg(F.min("_doc").alias("head"), F.max("_doc").alias("last")).filter("head < last")
-    waiting = staging.keep(sketches.join(crowded.select("sketch"), "sketch").distinct(), "waiting-0")
-    compared = staging.keep(
-        texts.join(waiting.select("_doc").distinct(), "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared"
+    sketches = staging.keep(texts.mapInArrow(_sketches, "_doc bigint, content bigint, number int, sketch bigint"), "sketches")
+    pairs = staging.keep(_candidates(sketches), "pairs")
+    met = pairs.select("_doc").unionByName(pairs.select(F.col("other").alias("_doc"))).distinct()
+    compared = staging.keep(texts.join(met, "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared")
+    both = pairs.join(compared, "_doc").join(compared.select(F.col("_doc").alias("other"), F.col("text").alias("other_text")), "other")
+    links = staging.keep(both.mapInArrow(_verified(similarity), "_doc bigint, other bigint"), "links")
+    staging.drop("sketches", "pairs", "compared")
+    ends = links.select("_doc").unionByName(links.select(F.col("other").alias("_doc")))
+    classes = (
+        connected_components(links, "_doc", "other")
+        .select(F.col("node").alias("_doc"), F.col("component").alias("class_id"))
+        .join(ends.groupBy("_doc").agg(F.count("_doc").alias("links")), "_doc")
     )
-    links, turn = None, 0
-    # In each turn, the documents of a sketch are aligned with its first one. Those that differ from it go on among themselves.
-    while not waiting.isEmpty():
-        heads = waiting.groupBy("sketch").agg(F.min("_doc").alias("head"))
-        paired = waiting.join(heads, "sketch").filter(F.col("_doc") != F.col("head"))
-        pairs = paired.select("_doc", "head").distinct()
-        if links is not None:
-            pairs = pairs.join(links, ["_doc", "head"], "left_anti")
-        both = pairs.join(compared, "_doc").join(compared.select(F.col("_doc").alias("head"), F.col("text").alias("other")), "head")
-        verified = staging.keep(
-            both.mapInArrow(_verified(similarity), "_doc bigint, head bigint, similar boolean"), f"verified-{turn}"
-        )
-        links = verified if links is None else links.unionByName(verified)
-        turn += 1
-        failed = links.filter("not similar")
-        left = paired.join(failed, ["_doc", "head"], "left_semi").select("_doc", "sketch")
-        waiting = staging.keep(left, f"waiting-{turn}")
-    if links is None:
-        classes = waiting.select("_doc", F.col("_doc").alias("class_id"), F.lit(0).alias("links"))
-    else:
-        found = links.filter("similar").select("_doc", "head")
-        ends = found.select("_doc").unionByName(found.select(F.col("head").alias("_doc")))
-        classes = connected_components(found, "_doc", "head").select(F.col("node").alias("_doc"), F.col("component").alias("class_id"))
-        classes = classes.join(ends.groupBy("_doc").agg(F.count("_doc").alias("links")), "_doc")
     kind = docs.schema[key].dataType
     return (
         keyed.select(document_order(key).alias("_doc"))
@@ -164,6 +148,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
 
 
+def _candidates(sketches: DataFrame) -> DataFrame:
+    """Pairs (``_doc``, ``other``) to align, a few per document and sketch however many share it.
+
+    Copies are compared with the first of them. The different texts of a sketch are compared with its
+    first and with the one before; as sketches mix the documents of a class anew each time, these pairs connect it.
+    """
+    copies = sketches.filter("number = 0").select("_doc", "content")
+    firsts = copies.groupBy("content").agg(F.min("_doc").alias("other"))
+    order = Window.partitionBy("sketch").orderBy("_doc")
+    different = sketches.groupBy("sketch", "content").agg(F.min("_doc").alias("_doc"))
+    near = different.select("_doc", F.array(F.first("_doc").over(order), F.lag("_doc").over(order)).alias("others"))
+    near = near.select("_doc", F.explode("others").alias("other"))
+    return copies.join(firsts, "content").select("_doc", "other").unionByName(near).filter("_doc != other").distinct()
+
+
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class, that of the least key; rows without a key stay."""
     dropped = near_duplicates(docs, key, text).filter(F.col(key) != F.col("class_id")).select(F.col(key).alias("_dropped"))
@@ -177,8 +176,13 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own:
             # The number of a sketch goes into its hash, so that only sketches of one number meet.
             found = np.concatenate([mixed(order_sketches(kmers[n]) + _SEEDS) for n in own]).view(np.int64)
+            content = [int.from_bytes(hashlib.blake2b(kmers[n].tobytes(), digest_size=8).digest(), "little", signed=True) for n in own]
             doc = rows.column("_doc").to_numpy()[own].repeat(SKETCHES)
-            yield pa.RecordBatch.from_arrays([pa.array(doc), pa.array(found)], names=["_doc", "sketch"])
+            number = np.tile(np.arange(SKETCHES, dtype=np.int32), len(own))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(doc), pa.array(np.repeat(content, SKETCHES)), pa.array(number), pa.array(found)],
+                names=["_doc", "content", "number", "sketch"],
+            )
 
 
 def _verified(similarity: float):
@@ -186,11 +190,9 @@ def _verified(similarity: float):
         for rows, data, offsets in text_slices(batches, "text", 1 << 20):
             own = kmer_hashes(data, offsets)
             others = []
-            for _, data, offsets in text_slices(iter([rows]), "other"):
+            for _, data, offsets in text_slices(iter([rows]), "other_text"):
                 others += kmer_hashes(data, offsets)
-            similar = [aligned_similarity(a, b, similarity) > 0 for a, b in zip(own, others)]
-            yield pa.RecordBatch.from_arrays(
-                [rows.column("_doc"), rows.column("head"), pa.array(similar, pa.bool_())], names=["_doc", "head", "similar"]
-            )
+            similar = pa.array([aligned_similarity(a, b, similarity) > 0 for a, b in zip(own, others)], pa.bool_())
+            yield rows.select(["_doc", "other"]).filter(similar)
 
     return verify
