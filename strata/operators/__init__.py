@@ -42,7 +42,6 @@ from strata.operators.transform import (
     apply_types,
     business_columns,
     collapse_by_key,
-    combine_summaries,
     fill_defaults,
     group_mean,
     group_mode,

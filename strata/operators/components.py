@@ -47,7 +47,7 @@ def _same_edges(a: DataFrame, b: DataFrame) -> bool:
     return a.join(b, ["hi", "lo"], "left_anti").isEmpty()
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Map each node on an edge to the smallest node of its component: columns node, component.
 
     ``src`` and ``dst`` must share a comparable type; self-loops and repeated
@@ -60,14 +60,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
         .distinct()
         .checkpoint()
     )
-    for _ in range(max_rounds):
+    while True:
         following = _small_star(_large_star(current)).checkpoint()
         if _same_edges(following, current):
-            current = following
             break
         current = following
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     roots = current.select(F.col("lo").alias("node")).distinct().withColumn("component", F.col("node"))
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
     return leaves.unionByName(roots.join(leaves.select("node"), "node", "left_anti"))

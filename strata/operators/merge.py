@@ -18,10 +18,12 @@ def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     """Stored rows whose key is not in ``batch``, plus every batch row; no stored row is deleted otherwise.
 
     Raises ``GateError`` when the batch repeats a key. Merging the same batch
-    twice gives the same table.
+    twice gives the same table; a NULL in a key equals a NULL.
     """
     require_unique_key(batch.select(*keys), keys, label="merge batch")
-    kept = stored.join(batch.select(*keys), list(keys), "left_anti")
+    new = batch.select(*[batch[k].alias(f"__new_{k}") for k in keys])
+    same = [stored[k].eqNullSafe(new[f"__new_{k}"]) for k in keys]
+    kept = stored.join(new, same, "left_anti")
     return kept.unionByName(batch.select(*stored.columns))
 
 

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from strata.functions.inference import narrowest_type
 from strata.functions import cast_fails, exact_key, half_up_percent, type_name, typed
 from strata.specs import ForeignKey, LINEAGE_COLUMNS
 
@@ -261,16 +262,18 @@ def _value_counts(df: DataFrame, column: str) -> DataFrame:
 def orphan_report(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey]) -> DataFrame:
     """Per reference: child rows whose value equals no parent value, and how many of them are NULL.
 
-    Child values are counted with map-side partial aggregation. The optimizer
-    may push the anti-join below that count (it only involves the grouping
-    key); with a small parent it is then a broadcast filter on the scan, and
-    with a large one a shuffle join whose hot keys adaptive execution splits.
+    Child values are counted with map-side partial aggregation before they meet the
+    parent. The left join with a flag keeps that order; the optimizer would move an anti-join below the count.
     """
     parts = []
     for fk in foreign_keys:
         child = _value_counts(tables[fk.child], fk.child_column)
-        parent = tables[fk.parent].select(F.col(fk.parent_column).alias("value"))
-        orphans = child.join(parent, child["value"] == parent["value"], "left_anti")
+        parent = tables[fk.parent].select(F.col(fk.parent_column).alias("value")).distinct().withColumn("covered", F.lit(True))
+        orphans = (
+            child.join(parent, child["value"] == parent["value"], "left")
+            .filter(F.col("covered").isNull())
+            .select(child["value"], "n")
+        )
         parts.append(
             orphans.agg(
                 F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_rows"),
@@ -353,17 +356,8 @@ def schema_rows(df: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
-# Inferred CSV types reported as they are; other inferred types fall back to
-# text, except decimals, which are numbers too wide for bigint.
-_INFERRED_NAMES = {"int": "int", "bigint": "bigint", "double": "double", "timestamp": "timestamp"}
-
-
 def inferred_types(df: DataFrame, table_name: str) -> DataFrame:
-    """One row per column of a type-inferred read: table_name, column_name, inferred_type."""
-    spark = df.sparkSession
-    rows = []
-    for f in df.schema.fields:
-        name = f.dataType.simpleString()
-        kind = "double" if name.startswith("decimal") else _INFERRED_NAMES.get(name, "string")
-        rows.append((table_name, f.name, kind))
-    return spark.createDataFrame(rows, "table_name string, column_name string, inferred_type string")
+    """One row per column of an all-text read: table_name, column_name, inferred_type; one aggregate for the table."""
+    kinds = df.agg(*[narrowest_type(c).alias(c) for c in df.columns])
+    each = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("inferred_type")) for c in df.columns])
+    return kinds.select(F.lit(table_name).alias("table_name"), F.inline(each))

@@ -53,7 +53,7 @@ def approx_uncovered(df: DataFrame, key: Column, dim: DataFrame, dim_key: Column
     values, and adaptive execution broadcasts or splits it as the sizes require.
     """
     values = df.select(key.alias("value"))
-    known = dim.select(dim_key.alias("value"))
+    known = dim.select(dim_key.alias("value")).distinct()
     uncovered = values.join(known, values["value"] == known["value"], "left_anti")
     return uncovered.agg(approx_distinct(["value"], lg_k).alias("approx_uncovered"))
 

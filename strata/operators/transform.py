@@ -70,11 +70,6 @@ def lookup_enrich(df: DataFrame, lookup: DataFrame, on: str, columns: Sequence[s
     return joined.select(*[df[c] for c in df.columns], *[right[c] for c in columns])
 
 
-def combine_summaries(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Inner join of two one-row-per-key summaries; a NULL key matches nothing."""
-    return left.join(right, list(keys), "inner")
-
-
 def group_mean(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Arithmetic mean of each column per key over all rows, each skipping its own NULLs."""
     return df.groupBy(*keys).agg(*[F.avg(c).alias(c) for c in columns])

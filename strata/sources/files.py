@@ -16,8 +16,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.functions.inference import narrowest_type
+
 CSV_OPTIONS = {"header": "true", "quote": '"', "escape": '"'}
 
 # Writer options that make a CSV rendering read back unchanged: no trimming,
@@ -65,13 +68,10 @@ def csv_scan_raw(
 
 
 def csv_scan_inferred(spark: SparkSession, path: str | Sequence[str], multiline: bool = True) -> DataFrame:
-    """Read headed CSV with column types inferred from the data (a full extra scan)."""
-    return (
-        spark.read.options(**CSV_OPTIONS)
-        .option("multiLine", str(multiline).lower())
-        .option("inferSchema", "true")
-        .csv(path if isinstance(path, str) else list(path))
-    )
+    """Read headed CSV, each column as the narrowest type that all its values fit (a full extra scan)."""
+    raw = csv_scan_raw(spark, path, multiline)
+    kinds = raw.agg(*[narrowest_type(c).alias(c) for c in raw.columns]).first().asDict()
+    return raw.select(*[F.col(f"`{c}`").cast(kind).alias(c) for c, kind in kinds.items()])
 
 
 def ndjson_scan_raw(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:

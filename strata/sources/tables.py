@@ -1,9 +1,7 @@
 """Stored tables: reading by path and replacing with a row count taken during the write.
 
-Parquet is the default format. A Parquet overwrite is not atomic: a failed
-write can leave the target empty. Jobs therefore run their audits and gates
-before writing and never write over a table they are reading from; where Delta
-Lake is installed, ``fmt="delta"`` gives atomic replacement.
+Parquet is the default format. A table is replaced by renaming, so a failed write
+leaves the old one; where Delta Lake is installed, ``fmt="delta"`` replaces in one commit.
 """
 
 from __future__ import annotations
@@ -30,25 +28,39 @@ def observed_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return int(observation.get["rows"])
 
 
-def _input_paths(df: DataFrame) -> list[str]:
-    try:
-        return list(df.inputFiles())
-    except Exception:
-        return []
+#: Tables that this process wrote, and so may remove once they are replaced.
+_written: set[str] = set()
 
 
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
-    Refuses to write over a table that ``df`` reads from, since the overwrite
-    would delete its own input before reading it.
+    The new table is written beside the old one and takes its place by renaming, so ``df`` may read
+    from the old table and a failed write leaves it as it was. A replaced table that an
+    earlier process wrote stays beside it as ``<path>.replaced-<id>``, for the caller to remove.
     """
-    target = path.rstrip("/")
-    bare = target.split(":", 1)[-1].lstrip("/")
-    for source in _input_paths(df):
-        if source.split(":", 1)[-1].lstrip("/").startswith(bare + "/"):
-            raise ValueError(f"refusing to overwrite {path}: the new content reads from it")
-    return observed_write(df, lambda d: d.write.format(fmt).mode("overwrite").save(path))
+    if fmt == "delta":
+        return observed_write(df, lambda d: d.write.format(fmt).mode("overwrite").save(path))
+    jvm, mark = df.sparkSession.sparkContext._jvm, uuid.uuid4().hex[:12]
+    target, fresh, old = (jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + end) for end in ("", f".new-{mark}", f".replaced-{mark}"))
+    fs = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    try:
+        rows = observed_write(df, lambda d: d.write.format(fmt).save(fresh.toString()))
+    except Exception:
+        fs.delete(fresh, True)
+        raise
+    replaces = fs.exists(target)
+    if replaces and not fs.rename(target, old):
+        raise OSError(f"cannot set aside the table at {path}; the new one is at {fresh.toString()}")
+    if not fs.rename(fresh, target):
+        if replaces:
+            fs.rename(old, target)
+        raise OSError(f"cannot move the new table to {path}")
+    name = fs.makeQualified(target).toString()
+    if replaces and name in _written:
+        fs.delete(old, True)
+    _written.add(name)
+    return rows
 
 
 class Lakehouse:

@@ -12,6 +12,7 @@ from strata.plans import ingest_raw, landing_sources, refresh_lakehouse
 from strata.plans.silver import refine_reviews
 from strata.sources import (
     Lakehouse,
+    csv_scan_inferred,
     csv_scan_raw,
     csv_to_ndjson,
     ndjson_scan_raw,
@@ -73,14 +74,25 @@ def test_leading_zeros_survive_conversion(spark, tmp_dir):
     )
 
 
-def test_overwrite_never_adds_rows_and_refuses_its_own_input(spark, tmp_dir):
+@pytest.mark.parametrize("name", ["t", "with space/t"])
+def test_overwrite_never_adds_rows_and_survives_failure(spark, tmp_dir, name):
     df = spark.range(10).withColumn("s", F.col("id").cast("string"))
-    path = f"{tmp_dir}/t"
+    path = os.path.relpath(f"{tmp_dir}/{name}")
     assert table_overwrite(df, path) == 10
     assert table_overwrite(df, path) == 10
     assert table_scan(spark, path).count() == 10
-    with pytest.raises(ValueError):
-        table_overwrite(table_scan(spark, path), path)
+    assert table_overwrite(table_scan(spark, path).filter("id < 4"), path) == 4
+    with pytest.raises(Exception, match="too late"):
+        table_overwrite(df.withColumn("s", F.when(F.col("id") == 9, F.raise_error(F.lit("too late"))).otherwise("x")), path)
+    assert sorted(r.s for r in table_scan(spark, path).collect()) == list("0123")
+
+
+def test_types_inferred_from_text(spark, tmp_dir):
+    columns = {"i": "01037", "b": "3000000000", "d": "-1.5e3", "t": "2018-01-31 10:20:30"}
+    texts = {"n1": "1.5d", "n2": "NaN", "n3": "10:20", "n4": "2018-01", "n5": "2018-01-31 10:20:30+02", "n6": "2018-02-31 10:20:30"}
+    write_csv(spark.createDataFrame([{**columns, **texts}]), f"{tmp_dir}/v.csv")
+    kinds = dict(csv_scan_inferred(spark, f"{tmp_dir}/v.csv").dtypes)
+    assert kinds == {"i": "int", "b": "bigint", "d": "double", "t": "timestamp", **dict.fromkeys(texts, "string")}
 
 
 def _landing(spark, root, src, tables=None):
