@@ -8,6 +8,8 @@ their display signatures can.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +33,17 @@ def duplicate_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return df.join(repeated, list(keys), "left_semi")
 
 
+def repeated_key_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every row whose key occurs on more than one row, a NULL key included.
+
+    Only the keys are counted, so where few repeat, a comparison of whole rows
+    after this filter moves little text.
+    """
+    repeated = duplicate_keys(df, keys).select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    return df.join(repeated, same, "left_semi")
+
+
 def classify_duplicates(
     df: DataFrame, keys: Sequence[str], others: Sequence[str], copies_column: bool = False
 ) -> DataFrame:
@@ -56,10 +69,13 @@ def classify_duplicates(
 
 
 def duplicate_class_totals(classified: DataFrame) -> DataFrame:
-    """Rows and keys per class of a ``classify_duplicates`` report."""
-    return classified.groupBy("class").agg(
-        F.count(F.lit(1)).alias("keys"), F.sum("rows").alias("rows")
-    )
+    """Keys and rows per class of a ``classify_duplicates`` report; always both classes, with zeros."""
+    parts, none = [], F.lit(0).cast("long")
+    for name in ("exact", "conflict"):
+        inside = F.col("class") == name
+        rows = F.coalesce(F.sum(F.when(inside, F.col("rows"))), none)
+        parts.append(F.struct(F.lit(name).alias("class"), F.count_if(inside).alias("keys"), rows.alias("rows")))
+    return classified.agg(F.array(*parts).alias("totals")).select(F.inline("totals"))
 
 
 def conflict_example(df: DataFrame, keys: Sequence[str], others: Sequence[str]) -> DataFrame:

@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions import row_signature
-from strata.operators.duplicates import classify_duplicates, conflict_example, duplicate_keys, duplicate_rows, exact_copies
+from strata.operators.duplicates import (
+    classify_duplicates,
+    conflict_example,
+    duplicate_class_totals,
+    duplicate_keys,
+    duplicate_rows,
+    exact_copies,
+    repeated_key_rows,
+)
 from strata.operators.profile import compare_keys
 from strata.operators.transform import business_columns
 from strata.sources.tables import TableFolder
@@ -38,7 +46,12 @@ def review_grain_check(spark: SparkSession, root: str) -> DataFrame:
 def review_duplicate_ties(spark: SparkSession, root: str) -> DataFrame:
     """Each repeated review_id as 'exact' copies or 'conflict', by its other business columns."""
     reviews = _reviews(spark, root)
-    return classify_duplicates(reviews, REVIEW_KEY, _review_others(reviews))
+    return classify_duplicates(repeated_key_rows(reviews, REVIEW_KEY), REVIEW_KEY, _review_others(reviews))
+
+
+def review_duplicate_class_totals(spark: SparkSession, root: str) -> DataFrame:
+    """How many repeated review_ids are exact copies and how many conflict, and the rows they cover."""
+    return duplicate_class_totals(review_duplicate_ties(spark, root)).withColumnRenamed("keys", "review_ids")
 
 
 def review_row_signature(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +73,7 @@ def review_duplicate_ids(spark: SparkSession, root: str) -> DataFrame:
 def review_conflict_example(spark: SparkSession, root: str) -> DataFrame:
     """All rows of the smallest review_id whose repeated rows disagree."""
     reviews = _reviews(spark, root)
-    return conflict_example(reviews, REVIEW_KEY, _review_others(reviews))
+    return conflict_example(repeated_key_rows(reviews, REVIEW_KEY), REVIEW_KEY, _review_others(reviews))
 
 
 def geolocation_duplicate_classes(spark: SparkSession, root: str) -> DataFrame:
@@ -95,6 +108,11 @@ SELECT review_id, count(*)::BIGINT AS rows, count(DISTINCT row({_REVIEW_OTHERS})
 FROM order_reviews GROUP BY review_id HAVING count(*) > 1
 """
 
+REVIEW_DUPLICATE_CLASS_TOTALS_SQL = f"""
+SELECT c.class, count(t.class)::BIGINT, coalesce(sum(t.rows), 0)::BIGINT
+FROM (VALUES ('exact'), ('conflict')) c(class) LEFT JOIN ({REVIEW_DUPLICATE_TIES_SQL}) t ON t.class = c.class GROUP BY c.class
+"""
+
 REVIEW_ROW_SIGNATURE_SQL = "SELECT review_id, " + " || '||' || ".join(
     f"coalesce({c}, '<<NULL>>')" for c in _REVIEW_OTHERS.split(", ")
 ) + " AS row_signature FROM order_reviews"

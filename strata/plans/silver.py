@@ -105,6 +105,13 @@ def category_gate(lookup: DataFrame, key: str = "product_category_name") -> Data
     return lookup.sparkSession.createDataFrame([(rows, distinct, True)], "rows bigint, distinct_keys bigint, passed boolean")
 
 
+def english_categories(products: DataFrame, lookup: DataFrame, on: str, english: str) -> DataFrame:
+    """Products with the English category after their business columns, NULL where the lookup has none."""
+    business = [c for c in products.columns if c not in LINEAGE_COLUMNS]
+    lineage = [c for c in products.columns if c in LINEAGE_COLUMNS]
+    return lookup_enrich(products, lookup, on, [english]).select(*business, english, *lineage)
+
+
 def refine_products(
     bronze: DataFrame,
     lookup: DataFrame,
@@ -126,9 +133,7 @@ def refine_products(
     """
     category_gate(lookup, on)
     audit = audited(bronze, types, table_name, on_error)
-    business = [c for c in bronze.columns if c not in LINEAGE_COLUMNS]
-    lineage = [c for c in bronze.columns if c in LINEAGE_COLUMNS]
-    enriched = lookup_enrich(apply_types(bronze, types), lookup, on, [english]).select(*business, english, *lineage)
+    enriched = english_categories(apply_types(bronze, types), lookup, on, english)
     observation = Observation("unknown_categories")
     enriched = enriched.observe(
         observation,
@@ -200,6 +205,7 @@ __all__ = [
     "GateError",
     "Refined",
     "category_gate",
+    "english_categories",
     "materialized",
     "refine_locations",
     "refine_products",

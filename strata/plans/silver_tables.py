@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from strata.functions.sql import sql_select_typed, sql_typed
 from strata.operators.profile import null_profile, uncovered_keys, union_all
-from strata.operators.transform import stamp_ingestion
+from strata.operators.transform import apply_types, collapse_by_key, fill_defaults, stamp_ingestion, stamp_processed
 from strata.plans.silver import (
     Refined,
+    english_categories,
     refine_locations,
     refine_products,
     refine_reference,
@@ -28,7 +29,10 @@ from strata.plans.silver import (
 )
 from strata.sources.storage import scratch_path
 from strata.sources.tables import TableFolder
-from strata.specs import DEFAULT_RUN_INSTANT, MARKETPLACE, REVIEW_GRAIN, SOURCE_COLUMNS, Dataset
+from strata.specs import DEFAULT_RUN_INSTANT, MARKETPLACE, REVIEW_GRAIN, SOURCE_COLUMNS, UNKNOWN, Dataset
+
+
+_ZIP = "geolocation_zip_code_prefix"
 
 
 def stored_as_bronze(
@@ -69,6 +73,19 @@ def refine_stored(
     return refine_typed(bronze, table, types, at, target, on_error)
 
 
+def silver_frame(spark: SparkSession, root: str, table: str, at: datetime | str | None = DEFAULT_RUN_INSTANT) -> DataFrame:
+    """The rows that the silver job of ``table`` makes, without its audit, gates and write."""
+    rows = apply_types(stored_as_bronze(spark, root, table, at), MARKETPLACE[table].types)
+    if table == "products":
+        category, english = "product_category_name", "product_category_name_english"
+        lookup = TableFolder(root).read(spark, "category_translation")
+        rows = fill_defaults(english_categories(rows, lookup, category, english), {category: UNKNOWN, english: UNKNOWN})
+    if table == "geolocation":
+        zips = collapse_by_key(rows, _ZIP, ["geolocation_lat", "geolocation_lng"], ["geolocation_city", "geolocation_state"])
+        rows = zips.filter(F.col(_ZIP).isNotNull()).drop("mode_rows")
+    return stamp_processed(rows, at)
+
+
 def silver_orders(spark: SparkSession, root: str, at=DEFAULT_RUN_INSTANT, out: str | None = None, on_error: str = "null") -> DataFrame:
     """Orders with their five timestamps typed, audited, stamped and written."""
     return refine_stored(spark, root, "purchase_orders", at, out, on_error).table
@@ -145,6 +162,7 @@ __all__ = [
     "refine_stored",
     "silver_category_translation",
     "silver_customers",
+    "silver_frame",
     "silver_geolocation",
     "silver_null_profile",
     "silver_order_items",

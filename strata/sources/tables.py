@@ -41,14 +41,29 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """
     if fmt == "delta":
         return observed_write(df, lambda d: d.write.format(fmt).mode("overwrite").save(path))
-    jvm, mark = df.sparkSession.sparkContext._jvm, uuid.uuid4().hex[:12]
-    target, fresh, old = (jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + end) for end in ("", f".new-{mark}", f".replaced-{mark}"))
-    fs = target.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
     try:
-        rows = observed_write(df, lambda d: d.write.format(fmt).save(fresh.toString()))
+        rows = observed_write(df, lambda d: d.write.format(fmt).save(fresh))
     except Exception:
-        fs.delete(fresh, True)
+        fs, (partial,) = _hadoop_paths(df.sparkSession, fresh)
+        fs.delete(partial, True)
         raise
+    publish(df.sparkSession, fresh, path)
+    return rows
+
+
+def _hadoop_paths(spark: SparkSession, *paths: str):
+    """The file system of the first path, and all paths as it takes them."""
+    found = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
+    return found[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def publish(spark: SparkSession, written: str, path: str) -> None:
+    """Move the complete table at ``written`` to ``path`` on the same file system, in place of any table there."""
+    path = path.rstrip("/")
+    fs, (target, fresh, old) = _hadoop_paths(spark, path, written, f"{path}.replaced-{uuid.uuid4().hex[:12]}")
+    if target.getParent() is not None:
+        fs.mkdirs(target.getParent())
     replaces = fs.exists(target)
     if replaces and not fs.rename(target, old):
         raise OSError(f"cannot set aside the table at {path}; the new one is at {fresh.toString()}")
@@ -60,7 +75,6 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     if replaces and name in _written:
         fs.delete(old, True)
     _written.add(name)
-    return rows
 
 
 class Lakehouse:

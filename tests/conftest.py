@@ -23,6 +23,8 @@ TABLES = (
     "sellers",
     "geolocation",
     "category_translation",
+    "payment_settlements",
+    "partner_reviews",
 )
 
 

@@ -7,7 +7,9 @@ import pytest
 from conftest import assert_same_rows, duckdb_views
 from strata.plans import duplicate_reports as dr
 from strata.plans import geo_reports as gr
+from strata.plans import gold
 from strata.plans import profiling as pr
+from strata.plans import reconciliation as rc
 from strata.plans import silver_tables as st
 
 CASES = [
@@ -49,6 +51,15 @@ CASES = [
     (st.silver_products, st.SILVER_PRODUCTS_SQL, False),
     (st.silver_geolocation, st.SILVER_GEOLOCATION_SQL, False),
     (st.zip_coverage, st.ZIP_COVERAGE_SQL, False),
+    (dr.review_duplicate_class_totals, dr.REVIEW_DUPLICATE_CLASS_TOTALS_SQL, False),
+    (rc.payment_item_differences, rc.PAYMENT_ITEM_DIFFERENCES_SQL, False),
+    (rc.answer_delays, rc.ANSWER_DELAYS_SQL, False),
+    (rc.seller_city_conflicts, rc.SELLER_CITY_CONFLICTS_SQL, False),
+    (gold.order_facts, gold.ORDER_FACTS_SQL, False),
+    (gold.category_sales, gold.CATEGORY_SALES_SQL, False),
+    (gold.seller_scorecard, gold.SELLER_SCORECARD_SQL, False),
+    (gold.customer_retention, gold.CUSTOMER_RETENTION_SQL, False),
+    (gold.delivery_lanes, gold.DELIVERY_LANES_SQL, False),
 ]
 
 # Jobs whose gate fails on the odd tables (repeated rows break their grain).
