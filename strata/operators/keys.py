@@ -2,9 +2,11 @@
 
 Candidates are checked level by level (one, two, then three columns). A set
 that contains a unique set is never a candidate, so each unique set found is
-minimal. Every level is one Spark job for all tables: each row emits one
-encoded key per candidate, distinct (table, candidate, key) triples are counted
-per candidate, and a candidate is unique when its count equals the row count.
+minimal. Each row emits one encoded key per candidate, distinct (table,
+candidate, key) triples are counted per candidate, and a candidate is unique
+when its count equals the row count. A level does this first for some rows of
+each table, where one repeat disproves a candidate for good, and then for all
+rows with the few candidates left; both are one Spark job for all tables.
 Partial aggregation removes repeated keys before the shuffle, so a hot value
 does not skew it. A table with a repeated full row has no unique set, which a
 first job checks for every table at once.
@@ -22,6 +24,10 @@ from strata.functions import encoded_key, exact_key
 from strata.operators.profile import union_all
 
 
+# Rows of each table that are searched for a repeat before all rows are.
+FIRST_ROWS = 10_000
+
+
 def _keyed(df: DataFrame, table: int, candidates: list[tuple[str, ...]]) -> DataFrame:
     return df.select(
         F.inline(
@@ -37,11 +43,24 @@ def _keyed(df: DataFrame, table: int, candidates: list[tuple[str, ...]]) -> Data
     )
 
 
+def _without_repeats(
+    frames: Mapping[int, DataFrame], rows: Mapping[int, int], candidates: Mapping[int, list[tuple[str, ...]]]
+) -> dict[int, list[tuple[str, ...]]]:
+    """The candidates of each table that have as many distinct values as the table has rows."""
+    if not candidates:
+        return {}
+    keyed = union_all(_keyed(frames[i], i, c) for i, c in candidates.items())
+    counts = keyed.distinct().groupBy("table", "candidate").agg(F.count(F.lit(1)).alias("n")).collect()
+    distinct = {(int(r["table"]), int(r["candidate"])): int(r["n"]) for r in counts}
+    kept = {i: [c for j, c in enumerate(combos) if distinct.get((i, j), 0) == rows[i]] for i, combos in candidates.items()}
+    return {i: combos for i, combos in kept.items() if combos}
+
+
 def minimal_keys_of_tables(tables: Mapping[str, DataFrame], max_columns: int = 3) -> dict[str, list[tuple[str, ...]]]:
     """All minimal unique column sets of up to ``max_columns`` columns for each table.
 
-    One job checks every table for a repeated full row; then each level is one
-    job over all tables that still have candidates.
+    One job checks every table for a repeated full row; then each level looks at
+    all tables that still have candidates.
     """
     names = list(tables)
     frames = [tables[n] for n in names]
@@ -55,6 +74,8 @@ def minimal_keys_of_tables(tables: Mapping[str, DataFrame], max_columns: int = 3
     ).collect()
     rows = {int(r["table"]): int(r["rows"]) for r in stats}
     open_tables = {int(r["table"]) for r in stats if r["rows"] == r["full"]}
+    first_frames = {i: df.limit(FIRST_ROWS) for i, df in enumerate(frames)}
+    first_rows = {i: min(n, FIRST_ROWS) for i, n in rows.items()}
     found: dict[int, list[tuple[str, ...]]] = {i: [] for i in range(len(frames))}
     for size in range(1, max_columns + 1):
         candidates = {
@@ -69,11 +90,9 @@ def minimal_keys_of_tables(tables: Mapping[str, DataFrame], max_columns: int = 3
         candidates = {i: c for i, c in candidates.items() if c}
         if not candidates:
             break
-        keyed = union_all(_keyed(frames[i], i, c) for i, c in candidates.items())
-        counts = keyed.distinct().groupBy("table", "candidate").agg(F.count(F.lit(1)).alias("n")).collect()
-        distinct = {(int(r["table"]), int(r["candidate"])): int(r["n"]) for r in counts}
-        for i, combos in candidates.items():
-            found[i] += [c for j, c in enumerate(combos) if distinct.get((i, j), 0) == rows[i]]
+        left = _without_repeats(first_frames, first_rows, candidates)
+        for i, combos in _without_repeats(dict(enumerate(frames)), rows, left).items():
+            found[i] += combos
     return {names[i]: found[i] for i in range(len(frames))}
 
 
