@@ -4,7 +4,8 @@ A document's k-mers are its runs of five words, each labelled with how often it
 before. An order MinHash sketch takes the few k-mers with the least hashes and keeps them
 in text order, so two documents share a sketch when they share k-mers in the same order: it follows
 edit similarity, not only shared content. Documents with a sketch in common are candidates. An alignment
-of their k-mer sequences, within the band that the required similarity leaves, decides.
+of their k-mer sequences, within the band that the required similarity leaves, decides. Candidates are aligned until
+all that are left are in one class already.
 """
 
 from __future__ import annotations
@@ -27,6 +28,10 @@ K = 5
 SKETCHES = 32
 #: K-mers per sketch. Documents of similarity 0.8 share at least one of the sketches with probability 0.9999.
 KMERS = 6
+#: All pairs that are left are aligned together if they are no more than so many for each text of a sketch.
+PAIRS_AT_ONCE = 4
+#: Otherwise each text is aligned with the first one of its sketch, then with the first 16, 256 and so on.
+REACH_GROWTH = 16
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -88,6 +93,8 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     same = np.flatnonzero(a[::-1] != b[len(b) - len(a) :][::-1])
     back = int(same[0]) if len(same) else len(a)
     a, b = a[: len(a) - back], b[: len(b) - back]
+    if len(a) and (front + back + np.isin(a, b).sum()) * (1 + least) < least * total * (1 - 1e-9):
+        return 0.0
     band = int(total - 2 * least / (1 + least) * total) + 1
     matched = front + back + (_banded_matches(a.tolist(), b.tolist(), band) if len(a) and len(b) else 0)
     similarity = matched / (total - matched)
@@ -122,19 +129,34 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     staging = Staging(docs.sparkSession, "near-dedup")
     keyed = docs.filter(F.col(key).isNotNull())
     texts = keyed.select(document_order(key).alias("_doc"), F.lower(text).alias("text"))
-    sketches = staging.keep(texts.mapInArrow(_sketches, "_doc bigint, content bigint, number int, sketch bigint"), "sketches")
-    pairs = staging.keep(_candidates(sketches), "pairs")
-    met = pairs.select("_doc").unionByName(pairs.select(F.col("other").alias("_doc"))).distinct()
+    sketches = staging.keep(texts.mapInArrow(_sketches, "_doc bigint, content bigint, kmers int, number int, sketch bigint"), "sketches")
+    copies = staging.keep(_copies(sketches), "copies")
+    members = staging.keep(_members(sketches), "members")
+    met = members.select("_doc").union(copies.select("_doc")).union(copies.select("other")).distinct()
     compared = staging.keep(texts.join(met, "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared")
-    both = pairs.join(compared, "_doc").join(compared.select(F.col("_doc").alias("other"), F.col("text").alias("other_text")), "other")
-    links = staging.keep(both.mapInArrow(_verified(similarity), "_doc bigint, other bigint"), "links")
-    staging.drop("sketches", "pairs", "compared")
-    ends = links.select("_doc").unionByName(links.select(F.col("other").alias("_doc")))
-    classes = (
-        connected_components(links, "_doc", "other")
-        .select(F.col("node").alias("_doc"), F.col("component").alias("class_id"))
-        .join(ends.groupBy("_doc").agg(F.count("_doc").alias("links")), "_doc")
-    )
+    staging.drop("sketches")
+
+    def aligned(pairs: DataFrame, name: str) -> DataFrame:
+        both = pairs.join(compared, "_doc").join(compared.select(F.col("_doc").alias("other"), F.col("text").alias("other_text")), "other")
+        return staging.keep(both.mapInArrow(_verified(similarity), "_doc bigint, other bigint"), name)
+
+    links, done, turn = aligned(copies, "links"), copies, 0
+    classes = _classes(links)
+    while True:
+        placed = staging.keep(_placed(members, classes), f"placed-{turn}")
+        left, rows = placed.agg(F.sum("before"), F.count("before")).first()
+        if not left:
+            break
+        # Few pairs are aligned at once. Of many, the likeliest go first, as the classes they join make most others needless.
+        reach = None if left <= PAIRS_AT_ONCE * rows else REACH_GROWTH ** turn
+        pairs = staging.keep(_pairs(placed, reach, similarity).join(done, ["_doc", "other"], "left_anti"), f"pairs-{turn}")
+        links, done = links.union(aligned(pairs, f"links-{turn}")), done.union(pairs)
+        classes = _classes(links)
+        if reach is None:
+            break
+        turn += 1
+    ends = links.select("_doc").union(links.select("other"))
+    classes = classes.join(ends.groupBy("_doc").agg(F.count("_doc").alias("links")), "_doc")
     kind = docs.schema[key].dataType
     return (
         keyed.select(document_order(key).alias("_doc"))
@@ -148,19 +170,65 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs (``_doc``, ``other``) to align, a few per document and sketch however many share it.
-
-    Copies are compared with the first of them. The different texts of a sketch are compared with its
-    first and with the one before; as sketches mix the documents of a class anew each time, these pairs connect it.
-    """
+def _copies(sketches: DataFrame) -> DataFrame:
+    """Pairs (``_doc``, ``other``) of each document with the first one of the same k-mers."""
     copies = sketches.filter("number = 0").select("_doc", "content")
     firsts = copies.groupBy("content").agg(F.min("_doc").alias("other"))
-    order = Window.partitionBy("sketch").orderBy("_doc")
-    different = sketches.groupBy("sketch", "content").agg(F.min("_doc").alias("_doc"))
-    near = different.select("_doc", F.array(F.first("_doc").over(order), F.lag("_doc").over(order)).alias("others"))
-    near = near.select("_doc", F.explode("others").alias("other"))
-    return copies.join(firsts, "content").select("_doc", "other").unionByName(near).filter("_doc != other").distinct()
+    return copies.join(firsts, "content").filter("_doc != other").select("_doc", "other").distinct()
+
+
+def _members(sketches: DataFrame) -> DataFrame:
+    """The different texts of every sketch that has several, by their first documents.
+
+    ``weight`` adds up how many texts each sketch of a document has. The original of many edited copies has the most.
+    """
+    different = sketches.groupBy("sketch", "content").agg(F.min("_doc").alias("_doc"), F.first("kmers").alias("kmers"))
+    shared = different.groupBy("sketch").agg(F.count("_doc").alias("texts")).filter("texts > 1")
+    weight = F.sum("texts").over(Window.partitionBy("_doc"))
+    return different.join(shared, "sketch").select("sketch", "_doc", "kmers", weight.alias("weight"))
+
+
+def _classes(links: DataFrame) -> DataFrame:
+    found = connected_components(links, "_doc", "other")
+    return found.select(F.col("node").alias("_doc"), F.col("component").alias("class_id"))
+
+
+def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of sketches that still have several classes, in an order that keeps each class together.
+
+    The largest class comes first, and in a class the documents of most weight. The first ``before`` places are those of other classes.
+    """
+    classed = members.join(classes, "_doc", "left").withColumn("class_id", F.coalesce("class_id", "_doc"))
+    several = classed.groupBy("sketch").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).filter("a < b")
+    own = Window.partitionBy("sketch", "class_id")
+    sized = classed.join(several, "sketch", "left_semi").select(
+        "*", F.count("_doc").over(own).alias("size"), F.max("weight").over(own).alias("top")
+    )
+    by_class = [F.desc("size"), F.desc("top"), F.col("class_id")]
+    order = Window.partitionBy("sketch")
+    return sized.select(
+        "sketch",
+        "_doc",
+        "kmers",
+        F.row_number().over(order.orderBy(*by_class, F.desc("weight"), "_doc")).alias("place"),
+        (F.rank().over(order.orderBy(*by_class)) - 1).alias("before"),
+    )
+
+
+def _pairs(placed: DataFrame, reach: int | None, similarity: float) -> DataFrame:
+    """Each document with those of other classes before it in a sketch, up to place ``reach``, if their lengths allow the similarity."""
+    last = F.col("before") if reach is None else F.least("before", F.lit(reach))
+    later = placed.filter("before > 0").select("sketch", "_doc", "kmers", F.explode(F.sequence(F.lit(1), last)).alias("place"))
+    earlier = placed.select("sketch", "place", F.col("_doc").alias("other"), F.col("kmers").alias("other_kmers"))
+    if reach is not None:
+        earlier = earlier.filter(F.col("place") <= reach)
+    near = F.least("kmers", "other_kmers") >= F.lit(similarity) * F.greatest("kmers", "other_kmers")
+    return (
+        later.join(earlier, ["sketch", "place"])
+        .filter(near & (F.col("_doc") != F.col("other")))
+        .select(F.greatest("_doc", "other").alias("_doc"), F.least("_doc", "other").alias("other"))
+        .distinct()
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -178,10 +246,11 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found = np.concatenate([mixed(order_sketches(kmers[n]) + _SEEDS) for n in own]).view(np.int64)
             content = [int.from_bytes(hashlib.blake2b(kmers[n].tobytes(), digest_size=8).digest(), "little", signed=True) for n in own]
             doc = rows.column("_doc").to_numpy()[own].repeat(SKETCHES)
+            size = np.array([len(kmers[n]) for n in own], np.int32).repeat(SKETCHES)
             number = np.tile(np.arange(SKETCHES, dtype=np.int32), len(own))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(np.repeat(content, SKETCHES)), pa.array(number), pa.array(found)],
-                names=["_doc", "content", "number", "sketch"],
+                [pa.array(doc), pa.array(np.repeat(content, SKETCHES)), pa.array(size), pa.array(number), pa.array(found)],
+                names=["_doc", "content", "kmers", "number", "sketch"],
             )
 
 

@@ -105,6 +105,23 @@ def test_near_duplicates_share_a_class(docs, none):
     assert near_dedup.near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("place", [0, 30, 60])
+def test_edited_copies_join_their_original_wherever_it_stands(spark, place):
+    original = prose(20, 300).split()
+    texts = []
+    for seed in range(60):
+        # Made up for the test: five changed words leave 0.85 of the five-word runs, and about 0.73 between two copies.
+        copy = list(original)
+        for n in np.random.default_rng(seed).choice(58, 5, replace=False):
+            copy[5 * n + 5] = f"edit{seed}"
+        texts.append(" ".join(copy))
+    texts.insert(place, " ".join(original))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.class_id, r.links) for r in near_dedup.near_duplicates(docs).collect()}
+    assert {c for c, _ in found.values()} == {0}
+    assert found[place][1] == 60
+
+
 def test_alignment_counts_matches_in_order():
     a = np.arange(100, dtype=np.uint64)
     b = np.delete(a, [10, 50])
