@@ -28,6 +28,9 @@ K = 5
 SKETCHES = 32
 #: K-mers per sketch. Documents of similarity 0.8 share at least one of the sketches with probability 0.9999.
 KMERS = 6
+#: The same for texts of up to SHORT k-mers. An edit changes a large part of their k-mers, and six at once seldom agree.
+SHORT_KMERS = 3
+SHORT = 20
 #: All pairs that are left are aligned together if they are no more than so many for each text of a sketch.
 PAIRS_AT_ONCE = 4
 #: Otherwise each text is aligned with the first one of its sketch, then with the first 16, 256 and so on.
@@ -58,15 +61,15 @@ def labelled(kmers: np.ndarray) -> np.ndarray:
     return kmers + before * np.uint64(0x9E3779B97F4A7C15)
 
 
-def order_sketches(kmers: np.ndarray) -> np.ndarray:
-    """One hash per sketch of its least k-mers in text order."""
+def order_sketches(kmers: np.ndarray, count: int) -> np.ndarray:
+    """One hash per sketch of its ``count`` least k-mers in text order."""
     own = labelled(kmers)
     result = np.empty(SKETCHES, np.uint64)
     step = max(1, (1 << 21) // len(own))
     for low in range(0, SKETCHES, step):
         order = (own ^ (own >> np.uint64(32))) * _SEEDS[low : low + step, None]
         order ^= order >> np.uint64(32)
-        least = np.argpartition(order, KMERS - 1, axis=1)[:, :KMERS] if len(own) > KMERS else np.tile(np.arange(len(own)), (len(order), 1))
+        least = np.argpartition(order, count - 1, axis=1)[:, :count] if len(own) > count else np.tile(np.arange(len(own)), (len(order), 1))
         least.sort(axis=1)
         picked = np.zeros(len(least), np.uint64)
         for column in own[least].T:
@@ -75,6 +78,16 @@ def order_sketches(kmers: np.ndarray) -> np.ndarray:
     return result
 
 
+def all_sketches(kmers: np.ndarray) -> np.ndarray:
+    """The sketches that a text is found by.
+
+    Those somewhat shorter than SHORT have both kinds, as they may be similar to shorter and to longer texts.
+    """
+    counts = [SHORT_KMERS] * (len(kmers) <= SHORT) + [KMERS] * (len(kmers) > 0.8 * SHORT)
+    # The number of a sketch goes into its hash, so that only sketches of one number meet.
+    return np.concatenate([mixed(order_sketches(kmers, count) + _SEEDS) for count in counts]).view(np.int64)
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, least: float) -> float:
     """Matched k-mers of the best alignment, as a share of all k-mers of both; 0 if it is below ``least``.
 
@@ -242,14 +255,14 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kmers = kmer_hashes(data, offsets)
         own = [n for n, k in enumerate(kmers) if len(k)]
         if own:
-            # The number of a sketch goes into its hash, so that only sketches of one number meet.
-            found = np.concatenate([mixed(order_sketches(kmers[n]) + _SEEDS) for n in own]).view(np.int64)
+            found = [all_sketches(kmers[n]) for n in own]
+            counts = [len(f) for f in found]
             content = [int.from_bytes(hashlib.blake2b(kmers[n].tobytes(), digest_size=8).digest(), "little", signed=True) for n in own]
-            doc = rows.column("_doc").to_numpy()[own].repeat(SKETCHES)
-            size = np.array([len(kmers[n]) for n in own], np.int32).repeat(SKETCHES)
-            number = np.tile(np.arange(SKETCHES, dtype=np.int32), len(own))
+            doc = rows.column("_doc").to_numpy()[own].repeat(counts)
+            size = np.array([len(kmers[n]) for n in own], np.int32).repeat(counts)
+            number = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(doc), pa.array(np.repeat(content, SKETCHES)), pa.array(size), pa.array(number), pa.array(found)],
+                [pa.array(doc), pa.array(np.repeat(content, counts)), pa.array(size), pa.array(number), pa.array(np.concatenate(found))],
                 names=["_doc", "content", "kmers", "number", "sketch"],
             )
 

@@ -122,6 +122,13 @@ def test_edited_copies_join_their_original_wherever_it_stands(spark, place):
     assert found[place][1] == 60
 
 
+def test_short_texts_meet_the_same_text_with_a_word_more(spark):
+    pairs = [(prose(30 + n, n), prose(30 + n, n) + " end") for n in (8, 9, 10, 11, 19, 24)]
+    docs = spark.createDataFrame(list(enumerate(t for pair in pairs for t in pair)), "doc_id long, text string")
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert classes == {n: n - n % 2 for n in range(2 * len(pairs))}
+
+
 def test_alignment_counts_matches_in_order():
     a = np.arange(100, dtype=np.uint64)
     b = np.delete(a, [10, 50])
