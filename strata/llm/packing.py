@@ -1,7 +1,8 @@
 """Packing documents into training sequences with related neighbours.
 
-Documents are tokenized and dealt into retrieval shards of bounded size. In
-each shard a BM25 inverted index over the token ids finds, for the document at
+Documents are tokenized and sorted by the rarest token ids they share with others, so that
+related ones come into the same retrieval shard, whose size is bounded. In
+each shard a BM25 inverted index over the token ids, weighted by all documents, finds, for the document at
 the head of a window, the most similar documents that are still unused; they fill the
 window in turn. A document that crosses the end of a window goes on in the next
 one and is its seed, so only a shard's last window is not full.
@@ -17,9 +18,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.staging import Staging
+
 #: How byte_bpe_50k splits a text before it merges bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: The same for texts without runs of white space before a word; without the look-ahead it is faster.
@@ -29,6 +33,8 @@ _RUN = re.compile(r"\s\s\S")
 K1, B = 1.2, 0.75
 #: Terms of a seed that are looked up, those of the highest weight.
 QUERY_TERMS = 32
+#: Rarest terms of a document, by which it is sorted into shards.
+RARE_TERMS = 8
 
 
 @lru_cache(1)
@@ -47,9 +53,12 @@ def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
 
 
 class NeighbourIndex:
-    """A BM25 inverted index over the token ids of a shard's documents."""
+    """A BM25 inverted index over the token ids of a shard's documents.
+
+    ``idf`` has the weight of each token id and ``mean_length`` the mean length, both over all shards.
+    """
 
-    def __init__(self, documents: list[np.ndarray]):
+    def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
         self.size = len(documents)
         terms, counts = zip(*(np.unique(d, return_counts=True) for d in documents))
         lengths = np.array([len(d) for d in documents])
@@ -58,9 +67,8 @@ class NeighbourIndex:
         every, tf = np.concatenate(terms), np.concatenate(counts).astype(np.float32)
         order = np.argsort(every, kind="stable")
         self.first = np.searchsorted(every[order], np.arange(int(every.max()) + 2))
-        spread = np.diff(self.first)
-        self.idf = np.log1p((self.size - spread + 0.5) / (spread + 0.5)).astype(np.float32)
-        norm = (K1 * (1 - B + B * lengths / lengths.mean())).astype(np.float32)
+        self.idf = idf
+        norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
         self.owner = owner[order]
         self.weight = (self.idf[every] * tf * (K1 + 1) / (tf + norm[owner]))[order]
 
@@ -75,9 +83,9 @@ class NeighbourIndex:
         return np.bincount(self.owner[found], self.weight[found], self.size)
 
 
-def pack_shard(documents: list[np.ndarray], window: int) -> Iterator[tuple[int, int, int, int, int]]:
+def pack_shard(documents: list[np.ndarray], window: int, idf: np.ndarray, mean_length: float) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces as (document, start, length, sequence, offset), each document whole and once."""
-    index = NeighbourIndex(documents)
+    index = NeighbourIndex(documents, idf, mean_length)
     unused = np.ones(len(documents), bool)
     following, sequence, offset, ranked = 0, 0, 0, None
     current = 0
@@ -118,23 +126,79 @@ def pack_documents(
     unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset`` in that sequence. Rows with equal
     keys are packed as documents of their own; an empty input gives no rows.
     """
-    size = docs.agg(F.sum(F.octet_length(text)), F.count(F.lit(1))).first()
-    shards = max(1, -(-(size[0] or 0) // shard_bytes), -(-size[1] // shard_rows))
     kind = docs.schema[key].dataType.simpleString()
-    dealt = docs.select(key, text, F.pmod(F.xxhash64(key, text), F.lit(shards)).cast("int").alias("_shard"))
+    tokens = docs.select(key, text, F.octet_length(text).alias("_bytes")).mapInArrow(
+        _tokenizer(key, text, tokenizer_dir), f"`{key}` {kind}, _bytes int, _length int, _ids binary"
+    )
+    tokens = Staging(docs.sparkSession, "packing").keep(tokens, "tokens")
+    size, rows, length = tokens.agg(F.sum("_bytes"), F.count(F.lit(1)), F.sum("_length")).first()
+    shards = max(1, -(-(size or 0) // shard_bytes), -(-rows // shard_rows))
+    found = tokens.select("_ids").mapInArrow(_document_counts, "term int, docs long").groupBy("term").agg(F.sum("docs").alias("docs")).collect()
+    spread = np.zeros(max((r.term for r in found), default=0) + 1, np.int64)
+    for term, count in found:
+        spread[term] = count
+    idf = np.log1p((rows - spread + 0.5) / (spread + 0.5)).astype(np.float32)
     return (
-        dealt.repartitionById(shards, "_shard")
-        .sortWithinPartitions("_shard", key, text)
+        tokens.mapInArrow(_sorter(spread), f"`{key}` {kind}, _bytes int, _length int, _ids binary, _rare binary")
+        .repartitionByRange(shards, "_rare", key, "_ids")
+        .sortWithinPartitions("_rare", key, "_ids")
         .mapInArrow(
-            _packer(key, text, tokenizer_dir, window),
+            _packer(key, window, idf, (length or 0) / max(rows, 1), 2 * shard_bytes, 2 * shard_rows),
             f"`{key}` {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint",
         )
     )
 
 
-def _packer(key: str, text: str, tokenizer_dir: str, window: int):
-    def flush(shard: int, keys: list, documents: list[np.ndarray], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-        pieces = np.array(list(pack_shard(documents, window)), np.int64)
+def _tokenizer(key: str, text: str, tokenizer_dir: str):
+    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.zeros(1, np.uint32)
+        for batch in batches:
+            ids = [np.concatenate([token_ids(t or "", tokenizer_dir), end]) for t in batch.column(text).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(key),
+                    batch.column("_bytes").fill_null(0),
+                    pa.array([len(i) for i in ids], pa.int32()),
+                    pa.array([i.tobytes() for i in ids], pa.binary()),
+                ],
+                names=[key, "_bytes", "_length", "_ids"],
+            )
+
+    return tokenize
+
+
+def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many documents have each token id."""
+    counts = np.zeros(0, np.int64)
+    for batch in batches:
+        for ids in batch.column("_ids").to_pylist():
+            terms = np.unique(np.frombuffer(ids, np.uint32))
+            if terms[-1] >= len(counts):
+                counts = np.pad(counts, (0, int(terms[-1]) + 1 - len(counts)))
+            counts[terms] += 1
+    terms = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int32)), pa.array(counts[terms])], names=["term", "docs"])
+
+
+def _sorter(spread: np.ndarray):
+    # The place of each term from the rarest on, as bytes that sort like numbers. Terms of one document relate it to none.
+    place = np.empty(len(spread), ">u4")
+    place[np.argsort(spread, kind="stable")] = np.arange(len(spread))
+
+    def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rare = []
+            for ids in batch.column("_ids").to_pylist():
+                terms = np.unique(np.frombuffer(ids, np.uint32))
+                rare.append(np.sort(place[terms[spread[terms] > 1]])[:RARE_TERMS].tobytes())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rare, pa.binary())], names=[*batch.schema.names, "_rare"])
+
+    return sort
+
+
+def _packer(key: str, window: int, idf: np.ndarray, mean_length: float, most_bytes: int, most_rows: int):
+    def flush(first: int, keys: list, documents: list[np.ndarray], kind: pa.DataType) -> Iterator[pa.RecordBatch]:
+        pieces = np.array(list(pack_shard(documents, window, idf, mean_length)), np.int64)
         for part in np.array_split(pieces, -(-len(pieces) // 4096)):
             doc, start, length, sequence, offset = part.T
             yield pa.RecordBatch.from_arrays(
@@ -144,25 +208,27 @@ def _packer(key: str, text: str, tokenizer_dir: str, window: int):
                     pa.array(length),
                     pa.array([documents[d][s : s + n].tobytes() for d, s, n in zip(doc, start, length)], pa.binary()),
                     pa.array([len(documents[d]) for d in doc], pa.int64()),
-                    pa.array((shard << 32) + sequence),
+                    pa.array(first + sequence),
                     pa.array(offset),
                 ],
                 names=[key, "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.zeros(1, np.uint32)
-        shard, keys, documents, kind = None, [], [], None
+        # A partition is one shard, or several if its documents are much longer than others.
+        first = TaskContext.get().partitionId() << 32
+        keys, documents, size, kind = [], [], 0, None
         for batch in batches:
             kind = batch.column(key).type
-            for own, doc_key, value in zip(*(batch.column(c).to_pylist() for c in ("_shard", key, text))):
-                if own != shard and documents:
-                    yield from flush(shard, keys, documents, kind)
-                    keys, documents = [], []
-                shard = own
+            for doc_key, length, ids in zip(*(batch.column(c).to_pylist() for c in (key, "_bytes", "_ids"))):
+                if documents and (size + length > most_bytes or len(documents) == most_rows):
+                    yield from flush(first, keys, documents, kind)
+                    first += sum(map(len, documents)) // window + 1
+                    keys, documents, size = [], [], 0
                 keys.append(doc_key)
-                documents.append(np.concatenate([token_ids(value or "", tokenizer_dir), end]))
+                documents.append(np.frombuffer(ids, np.uint32))
+                size += length
         if documents:
-            yield from flush(shard, keys, documents, kind)
+            yield from flush(first, keys, documents, kind)
 
     return pack

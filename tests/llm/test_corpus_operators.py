@@ -153,6 +153,17 @@ def test_packing_gives_every_token_back(spark, docs, none):
     assert packing.pack_documents(none, folder).count() == 0
 
 
+def test_related_documents_are_packed_together_from_any_shard(spark):
+    topics = "piano Berlin chess volcano cheese rocket violin desert castle robot whale coffee tennis guitar dragon museum".split()
+    texts = [f"this is a text about the {t} and {n} more" for n in range(2) for t in topics]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    pieces = packing.pack_documents(docs, os.environ["TOKENIZER_DIR"], shard_rows=4).collect()
+    sequence = {p.doc_id: p.sequence_id for p in pieces}
+    assert len(set(sequence.values())) > 4
+    together = sum(sequence[n] == sequence[n + len(topics)] for n in range(len(topics)))
+    assert together >= len(topics) // 2
+
+
 def test_benchmark_items_are_found_with_edits(spark, none):
     item = prose(7, 40)
     edited = item.upper().replace(" ", ", ", 3).replace("W1", "V1", 2)
