@@ -31,8 +31,6 @@ PLAIN_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
 _RUN = re.compile(r"\s\s\S")
 
 K1, B = 1.2, 0.75
-#: Terms of a seed that are looked up, those of the highest weight.
-QUERY_TERMS = 32
 #: Rarest terms of a document, by which it is sorted into shards.
 RARE_TERMS = 8
 
@@ -67,20 +65,16 @@ class NeighbourIndex:
         every, tf = np.concatenate(terms), np.concatenate(counts).astype(np.float32)
         order = np.argsort(every, kind="stable")
         self.first = np.searchsorted(every[order], np.arange(int(every.max()) + 2))
-        self.idf = idf
         norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
         self.owner = owner[order]
-        self.weight = (self.idf[every] * tf * (K1 + 1) / (tf + norm[owner]))[order]
+        self.weight = (idf[every] * tf * (K1 + 1) / (tf + norm[owner]))[order]
 
     def scores(self, seed: int) -> np.ndarray:
-        """Each document's similarity to ``seed``."""
+        """Each document's similarity to ``seed``, over all terms of it."""
         terms = self.terms[seed]
-        if len(terms) > QUERY_TERMS:
-            # Terms of no other document find nothing.
-            value = np.where(self.first[terms + 1] - self.first[terms] > 1, self.idf[terms], 0)
-            terms = terms[np.argpartition(-value, QUERY_TERMS)[:QUERY_TERMS]]
-        found = np.concatenate([np.arange(self.first[t], self.first[t + 1]) for t in terms])
-        return np.bincount(self.owner[found], self.weight[found], self.size)
+        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
+        owner = np.concatenate([self.owner[s] for s in spans])
+        return np.bincount(owner, np.concatenate([self.weight[s] for s in spans]), self.size)
 
 
 def pack_shard(documents: list[np.ndarray], window: int, idf: np.ndarray, mean_length: float) -> Iterator[tuple[int, int, int, int, int]]:

@@ -164,6 +164,13 @@ def test_related_documents_are_packed_together_from_any_shard(spark):
     assert together >= len(topics) // 2
 
 
+def test_neighbours_are_scored_on_all_terms_of_a_long_seed():
+    seed = np.arange(100, dtype=np.uint32)
+    documents = [seed, *(seed[n : n + 1] for n in range(100))]
+    index = packing.NeighbourIndex(documents, np.linspace(1, 2, 100, dtype=np.float32), 2.0)
+    assert (index.scores(0) > 0).all()
+
+
 def test_benchmark_items_are_found_with_edits(spark, none):
     item = prose(7, 40)
     edited = item.upper().replace(" ", ", ", 3).replace("W1", "V1", 2)
