@@ -123,10 +123,28 @@ def _record(data: bytes, start: int) -> tuple[dict, int]:
     }, end + 4
 
 
+def _records(content: bytes) -> list[dict]:
+    """The valid records of an unpacked member, with an ``error`` in place of each damaged stretch between them."""
+    found, at = [], 0
+    while at < len(content):
+        try:
+            record, at = _record(content, at)
+            found.append(record)
+        except ValueError as failure:
+            if not found or "error" not in found[-1]:
+                found.append({"error": str(failure)})
+            following = content.find(b"\nWARC/1.", at)
+            at = following + 1 if following >= 0 else len(content)
+    if found and all("error" in f for f in found):
+        raise ValueError(found[0]["error"])
+    return found
+
+
 def salvage(data: bytes) -> Iterator[dict]:
     """All valid records of an archive, compressed or not, and the gaps between them.
 
     Each has ``start`` and ``end``, its bytes in the archive; a gap has ``error``, the first check that failed.
+    What lies in a compressed member of several records has the bytes of the member.
     """
     view, at, gap, error = memoryview(data), 0, None, None
     while at < len(data):
@@ -134,10 +152,7 @@ def salvage(data: bytes) -> Iterator[dict]:
         try:
             if data.startswith(GZIP, at):
                 content, end = _member(view, at)
-                inner = 0
-                while inner < len(content):
-                    record, inner = _record(content, inner)
-                    found.append(record)
+                found = _records(content)
             else:
                 record, end = _record(data, at)
                 found.append(record)
@@ -146,9 +161,7 @@ def salvage(data: bytes) -> Iterator[dict]:
                 gap, error = at, str(failure)
             following = _START.search(data, at + 1)
             at = following.start() if following else len(data)
-            if not found:
-                continue
-            end = at  # a member of several records, of which the first are valid
+            continue
         if gap is not None:
             yield {"start": gap, "end": at, "error": error}
             gap = None

@@ -223,6 +223,15 @@ def test_salvage_recovers_the_records_around_a_damaged_one(packed):
     assert (found[1]["start"], found[1]["end"]) == (len(records[0]), len(records[0]) + len(broken))
 
 
+def test_salvage_goes_on_after_a_damaged_record_inside_a_member():
+    records = [gzip.decompress(warc.record_bytes(n, "u", prose(n).encode(), n, "2024-01-01T00:00:00Z")) for n in range(4)]
+    broken = bytearray(records[1])
+    broken[len(broken) // 2] ^= 0x55  # deliberately damaged
+    found = list(warc.salvage(gzip.compress(records[0] + bytes(broken) + records[2] + records[3])))
+    assert [f.get("record_id") for f in found] == ["urn:page:0", None, "urn:page:2", "urn:page:3"]
+    assert found[1]["error"]
+
+
 def test_main_text_without_page_furniture(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     html = (
