@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, html_extract, language_id, near_dedup, packing, phrase_graph, sharding, suffix_dedup, warc
+from strata.llm import decontaminate, exact_dedup, html_extract, language_id, near_dedup, packing, phrase_graph, sharding, suffix_dedup, warc, whitening
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
@@ -103,3 +103,25 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     pages = TableFolder(sf_dir).read(spark, "pages", ["page_id", "url", "html"])
     texts = html_extract.extract_main_text(pages, html_extract.train_labeller(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every embedding on the eight leading components of all, each component scaled to variance one.
+
+    A deviation beyond 64 bits is NULL; a few million embeddings reach it.
+    """
+    vectors = TableFolder(sf_dir).read(spark, "embeddings", ["vec_id", "embedding"])
+    fit = whitening.fit_whitening(vectors, "embedding", components=8)
+    whitened = whitening.whiten(vectors, fit, "embedding")
+    count, kept = (0, 0) if fit is None else (fit.count, len(fit.variances))
+    error = whitening.identity_error(whitened, kept)
+    shares = F.array(*[F.lit(float(v / fit.total_variance)) for v in fit.variances]) if kept else F.array().cast("array<double>")
+    return whitened.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(error).cast("double").alias("identity_error"),
+    )
