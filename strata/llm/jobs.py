@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, html_extract, language_id, near_dedup, packing, phrase_graph, sharding, suffix_dedup, warc, whitening
+from strata.llm import decontaminate, exact_dedup, html_extract, language_id, near_dedup, packing, phrase_graph, sharding, simhash, suffix_dedup, warc, whitening
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
@@ -105,6 +105,12 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
+def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, in hexadecimal, and the group of documents that similar fingerprints connect."""
+    found = simhash.similar_fingerprints(TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"]))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding on the eight leading components of all, each component scaled to variance one.
 
