@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import decontaminate, exact_dedup, html_extract, language_id, near_dedup, packing, phrase_graph, sharding, simhash, suffix_dedup, warc, whitening
+from strata.llm import decontaminate, exact_dedup, html_extract, language_id, lexical_search, near_dedup, packing, phrase_graph, sharding, simhash, suffix_dedup, warc, whitening
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
@@ -111,6 +111,12 @@ def fingerprint_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def best_documents_of_items(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 documents that each benchmark item is most likely taken from, by shared terms."""
+    tables = TableFolder(sf_dir)
+    return lexical_search.best_documents(tables.read(spark, "documents", ["doc_id", "text"]), tables.read(spark, "benchmark"))
+
+
 def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every embedding on the eight leading components of all, each component scaled to variance one.
 
