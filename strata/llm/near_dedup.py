@@ -4,13 +4,17 @@ A document's k-mers are its runs of five words, each labelled with how often it
 before. An order MinHash sketch takes the few k-mers with the least hashes and keeps them
 in text order, so two documents share a sketch when they share k-mers in the same order: it follows
 edit similarity, not only shared content. Documents with a sketch in common are candidates. An alignment
-of their k-mer sequences, within the band that the required similarity leaves, decides. Candidates are aligned until
-all that are left are in one class already.
+of their k-mer sequences, within the band that the required similarity leaves, decides.
+
+Many copies of one text share a sketch, and aligning each with a single one of them joins most into one class. What
+is left of a sketch is aligned in pairs if few texts have it. Where many different texts do, as with a passage that many documents
+quote, they are compared by their rarest k-mers instead: similar texts must have one of these in common, texts that only quote the same don't.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,10 +35,12 @@ KMERS = 6
 #: The same for texts of up to SHORT k-mers. An edit changes a large part of their k-mers, and six at once seldom agree.
 SHORT_KMERS = 3
 SHORT = 20
-#: All pairs that are left are aligned together if they are no more than so many for each text of a sketch.
-PAIRS_AT_ONCE = 4
-#: Otherwise each text is aligned with the first one of its sketch, then with the first 16, 256 and so on.
-REACH_GROWTH = 16
+#: Texts of a sketch that are aligned in pairs.
+FEW = 16
+#: Times that the texts of a sketch are all aligned with one of them.
+HUBS = 2
+#: Counters, as a power of two, that tell rare k-mers from frequent ones.
+COUNTER_BITS = 18
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -149,25 +155,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     compared = staging.keep(texts.join(met, "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared")
     staging.drop("sketches")
 
-    def aligned(pairs: DataFrame, name: str) -> DataFrame:
-        both = pairs.join(compared, "_doc").join(compared.select(F.col("_doc").alias("other"), F.col("text").alias("other_text")), "other")
-        return staging.keep(both.mapInArrow(_verified(similarity), "_doc bigint, other bigint"), name)
-
-    links, done, turn = aligned(copies, "links"), copies, 0
-    classes = _classes(links)
-    while True:
-        placed = staging.keep(_placed(members, classes), f"placed-{turn}")
-        left, rows = placed.agg(F.sum("before"), F.count("before")).first()
-        if not left:
-            break
-        # Few pairs are aligned at once. Of many, the likeliest go first, as the classes they join make most others needless.
-        reach = None if left <= PAIRS_AT_ONCE * rows else REACH_GROWTH ** turn
-        pairs = staging.keep(_pairs(placed, reach, similarity).join(done, ["_doc", "other"], "left_anti"), f"pairs-{turn}")
-        links, done = links.union(aligned(pairs, f"links-{turn}")), done.union(pairs)
-        classes = _classes(links)
-        if reach is None:
-            break
-        turn += 1
+    linking = _Linking(staging, compared, similarity, copies)
+    many = linking.join_members(members, FEW, "sketch")
+    if not many.isEmpty():
+        counts = _kmer_counts(compared.join(many, "_doc", "left_semi"))
+        rarest = compared.join(many, "_doc", "left_semi").mapInArrow(_rarest(counts, similarity), "_doc bigint, content bigint, kmers int, sketch bigint")
+        linking.join_members(staging.keep(_members(staging.keep(rarest, "rarest")), "rare-members"), None, "rare")
+    links, classes = linking.links, linking.classes
     ends = links.select("_doc").union(links.select("other"))
     classes = classes.join(ends.groupBy("_doc").agg(F.count("_doc").alias("links")), "_doc")
     kind = docs.schema[key].dataType
@@ -206,42 +200,108 @@ def _classes(links: DataFrame) -> DataFrame:
     return found.select(F.col("node").alias("_doc"), F.col("component").alias("class_id"))
 
 
-def _placed(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of sketches that still have several classes, in an order that keeps each class together.
+class _Linking:
+    """Verified links between documents, and the classes they make, while candidates are aligned."""
+
+    def __init__(self, staging: Staging, compared: DataFrame, similarity: float, copies: DataFrame):
+        self.staging, self.compared, self.similarity = staging, compared, similarity
+        self.links, self.done = self._verified(copies, "links"), copies
+        self.classes = _classes(self.links)
+
+    def _verified(self, pairs: DataFrame, name: str) -> DataFrame:
+        others = self.compared.select(F.col("_doc").alias("other"), F.col("text").alias("other_text"))
+        both = pairs.join(self.compared, "_doc").join(others, "other")
+        return self.staging.keep(both.mapInArrow(_verified(self.similarity), "_doc bigint, other bigint"), name)
+
+    def _align(self, candidates: DataFrame, name: str) -> None:
+        """Align candidates (``a``, ``b`` and their k-mers) unless they have been or their lengths rule out the similarity."""
+        near = F.least("kmers", "other_kmers") >= F.lit(self.similarity) * F.greatest("kmers", "other_kmers")
+        pairs = candidates.filter(near).select(F.greatest("a", "b").alias("_doc"), F.least("a", "b").alias("other")).distinct()
+        pairs = self.staging.keep(pairs.join(self.done, ["_doc", "other"], "left_anti"), f"{name}-pairs")
+        if pairs.isEmpty():
+            return
+        self.done = self.done.union(pairs)
+        links = self._verified(pairs, f"{name}-links")
+        if not links.isEmpty():
+            self.links = self.links.union(links)
+            self.classes = _classes(self.links)
+
+    def _unsettled(self, members: DataFrame, name: str) -> DataFrame:
+        """The members, with their class, of sketches that still have several classes."""
+        classed = members.join(self.classes, "_doc", "left").withColumn("class_id", F.coalesce("class_id", "_doc"))
+        several = classed.groupBy("sketch").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b"), F.count("_doc").alias("texts"))
+        return self.staging.keep(classed.join(several.filter("a < b").select("sketch", "texts"), "sketch"), name)
+
+    def join_members(self, members: DataFrame, few: int | None, name: str) -> DataFrame:
+        """Align the texts of each sketch until all are compared or in one class.
+
+        Sketches of more than ``few`` texts are left after they were aligned with their hubs; returns their documents.
+        """
+        members = members.select("sketch", "_doc", "kmers", "weight")
+        left = members
+        for turn in range(HUBS):
+            left = self._unsettled(left, f"{name}-left-{turn}")
+            # The original of many edited copies has the most weight.
+            hub = left.groupBy("sketch").agg(F.max(F.struct("weight", "_doc", "kmers", "class_id")).alias("hub"))
+            met = left.join(hub, "sketch").filter("class_id != hub.class_id")
+            self._align(met.select(F.col("_doc").alias("a"), "kmers", F.col("hub._doc").alias("b"), F.col("hub.kmers").alias("other_kmers")), f"{name}-hub-{turn}")
+            left = met.select("sketch", "_doc", "kmers", "weight")
+        left = self._unsettled(members, f"{name}-left")
+        small = left if few is None else left.filter(F.col("texts") <= few)
+        others = small.select("sketch", F.col("_doc").alias("b"), F.col("kmers").alias("other_kmers"), F.col("class_id").alias("other_class"))
+        pairs = small.withColumnRenamed("_doc", "a").join(others, "sketch").filter((F.col("a") > F.col("b")) & (F.col("class_id") != F.col("other_class")))
+        self._align(pairs, f"{name}-few")
+        return left.limit(0) if few is None else left.filter(F.col("texts") > few).select("_doc").distinct()
+
+
+def _kmer_counts(texts: DataFrame) -> np.ndarray:
+    """About how often each k-mer occurs, by the leading bits of its hash. Rare ones may share a counter."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << COUNTER_BITS, np.int64)
+        for _, data, offsets in text_slices(batches, "text", 1 << 20):
+            total += np.bincount(_counter(np.concatenate(kmer_hashes(data, offsets))), minlength=len(total))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "seen"])
+
+    counts = np.zeros(1 << COUNTER_BITS, np.int64)
+    found = texts.select("text").mapInArrow(count, "counter bigint, seen bigint").groupBy("counter").agg(F.sum("seen").alias("seen")).toPandas()
+    counts[found["counter"].to_numpy()] = found["seen"].to_numpy()
+    return counts
+
+
+def _counter(kmers: np.ndarray) -> np.ndarray:
+    return (kmers >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _rarest(counts: np.ndarray, similarity: float):
+    """Each text's rarest k-mers, so many that any similar text has one of them among its own rarest."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, "text", 1 << 20):
+            found = kmer_hashes(data, offsets)
+            own = [labelled(kmers) for kmers in found]
+            rarest = [
+                k[np.lexsort((k, counts[_counter(kmers)]))[: len(k) - math.ceil(similarity * len(k) - 1e-9) + 1]] for k, kmers in zip(own, found)
+            ]
+            sizes = [len(r) for r in rarest]
+            content = np.array([_content(kmers) for kmers in found], np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    rows.column("_doc").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
+                    pa.array(content.repeat(sizes)),
+                    pa.array(np.array([len(k) for k in own], np.int32).repeat(sizes)),
+                    pa.array(np.concatenate(rarest).view(np.int64)),
+                ],
+                names=["_doc", "content", "kmers", "sketch"],
+            )
 
-    The largest class comes first, and in a class the documents of most weight. The first ``before`` places are those of other classes.
-    """
-    classed = members.join(classes, "_doc", "left").withColumn("class_id", F.coalesce("class_id", "_doc"))
-    several = classed.groupBy("sketch").agg(F.min("class_id").alias("a"), F.max("class_id").alias("b")).filter("a < b")
-    own = Window.partitionBy("sketch", "class_id")
-    sized = classed.join(several, "sketch", "left_semi").select(
-        "*", F.count("_doc").over(own).alias("size"), F.max("weight").over(own).alias("top")
-    )
-    by_class = [F.desc("size"), F.desc("top"), F.col("class_id")]
-    order = Window.partitionBy("sketch")
-    return sized.select(
-        "sketch",
-        "_doc",
-        "kmers",
-        F.row_number().over(order.orderBy(*by_class, F.desc("weight"), "_doc")).alias("place"),
-        (F.rank().over(order.orderBy(*by_class)) - 1).alias("before"),
-    )
+    return choose
 
 
-def _pairs(placed: DataFrame, reach: int | None, similarity: float) -> DataFrame:
-    """Each document with those of other classes before it in a sketch, up to place ``reach``, if their lengths allow the similarity."""
-    last = F.col("before") if reach is None else F.least("before", F.lit(reach))
-    later = placed.filter("before > 0").select("sketch", "_doc", "kmers", F.explode(F.sequence(F.lit(1), last)).alias("place"))
-    earlier = placed.select("sketch", "place", F.col("_doc").alias("other"), F.col("kmers").alias("other_kmers"))
-    if reach is not None:
-        earlier = earlier.filter(F.col("place") <= reach)
-    near = F.least("kmers", "other_kmers") >= F.lit(similarity) * F.greatest("kmers", "other_kmers")
-    return (
-        later.join(earlier, ["sketch", "place"])
-        .filter(near & (F.col("_doc") != F.col("other")))
-        .select(F.greatest("_doc", "other").alias("_doc"), F.least("_doc", "other").alias("other"))
-        .distinct()
-    )
+def _content(kmers: np.ndarray) -> int:
+    """A number that only equal sequences of k-mers share."""
+    return int.from_bytes(hashlib.blake2b(kmers.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -257,7 +317,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if own:
             found = [all_sketches(kmers[n]) for n in own]
             counts = [len(f) for f in found]
-            content = [int.from_bytes(hashlib.blake2b(kmers[n].tobytes(), digest_size=8).digest(), "little", signed=True) for n in own]
+            content = [_content(kmers[n]) for n in own]
             doc = rows.column("_doc").to_numpy()[own].repeat(counts)
             size = np.array([len(kmers[n]) for n in own], np.int32).repeat(counts)
             number = np.concatenate([np.arange(c, dtype=np.int32) for c in counts])
