@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.buffers import text_slices
@@ -150,7 +150,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     texts = keyed.select(document_order(key).alias("_doc"), F.lower(text).alias("text"))
     sketches = staging.keep(texts.mapInArrow(_sketches, "_doc bigint, content bigint, kmers int, number int, sketch bigint"), "sketches")
     copies = staging.keep(_copies(sketches), "copies")
-    members = staging.keep(_members(sketches), "members")
+    members = staging.keep(_members(sketches.withColumn("rest", F.col("kmers"))), "members")
     met = members.select("_doc").union(copies.select("_doc")).union(copies.select("other")).distinct()
     compared = staging.keep(texts.join(met, "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared")
     staging.drop("sketches")
@@ -159,7 +159,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     many = linking.join_members(members, FEW, "sketch")
     if not many.isEmpty():
         counts = _kmer_counts(compared.join(many, "_doc", "left_semi"))
-        rarest = compared.join(many, "_doc", "left_semi").mapInArrow(_rarest(counts, similarity), "_doc bigint, content bigint, kmers int, sketch bigint")
+        rarest = compared.join(many, "_doc", "left_semi").mapInArrow(_rarest(counts, similarity), "_doc bigint, content bigint, kmers int, rest int, sketch bigint")
         linking.join_members(staging.keep(_members(staging.keep(rarest, "rarest")), "rare-members"), None, "rare")
     links, classes = linking.links, linking.classes
     ends = links.select("_doc").union(links.select("other"))
@@ -187,12 +187,13 @@ def _copies(sketches: DataFrame) -> DataFrame:
 def _members(sketches: DataFrame) -> DataFrame:
     """The different texts of every sketch that has several, by their first documents.
 
+    ``rest`` is how many k-mers such a text may have in common with another.
     ``weight`` adds up how many texts each sketch of a document has. The original of many edited copies has the most.
     """
-    different = sketches.groupBy("sketch", "content").agg(F.min("_doc").alias("_doc"), F.first("kmers").alias("kmers"))
+    different = sketches.groupBy("sketch", "content").agg(F.min("_doc").alias("_doc"), F.first("kmers").alias("kmers"), F.first("rest").alias("rest"))
     shared = different.groupBy("sketch").agg(F.count("_doc").alias("texts")).filter("texts > 1")
     weight = F.sum("texts").over(Window.partitionBy("_doc"))
-    return different.join(shared, "sketch").select("sketch", "_doc", "kmers", weight.alias("weight"))
+    return different.join(shared, "sketch").select("sketch", "_doc", "kmers", "rest", weight.alias("weight"))
 
 
 def _classes(links: DataFrame) -> DataFrame:
@@ -214,9 +215,8 @@ class _Linking:
         return self.staging.keep(both.mapInArrow(_verified(self.similarity), "_doc bigint, other bigint"), name)
 
     def _align(self, candidates: DataFrame, name: str) -> None:
-        """Align candidates (``a``, ``b`` and their k-mers) unless they have been or their lengths rule out the similarity."""
-        near = F.least("kmers", "other_kmers") >= F.lit(self.similarity) * F.greatest("kmers", "other_kmers")
-        pairs = candidates.filter(near).select(F.greatest("a", "b").alias("_doc"), F.least("a", "b").alias("other")).distinct()
+        """Align candidates (``a``, ``b``) unless they have been."""
+        pairs = candidates.select(F.greatest("a", "b").alias("_doc"), F.least("a", "b").alias("other")).distinct()
         pairs = self.staging.keep(pairs.join(self.done, ["_doc", "other"], "left_anti"), f"{name}-pairs")
         if pairs.isEmpty():
             return
@@ -226,6 +226,11 @@ class _Linking:
             self.links = self.links.union(links)
             self.classes = _classes(self.links)
 
+    def _may_agree(self, ours: str, theirs: str) -> Column:
+        """Whether what is left of two texts from a common k-mer on is enough for the similarity."""
+        both = F.col(f"{ours}.kmers") + F.col(f"{theirs}.kmers")
+        return F.least(f"{ours}.rest", f"{theirs}.rest") >= F.lit(self.similarity / (1 + self.similarity) - 1e-9) * both
+
     def _unsettled(self, members: DataFrame, name: str) -> DataFrame:
         """The members, with their class, of sketches that still have several classes."""
         classed = members.join(self.classes, "_doc", "left").withColumn("class_id", F.coalesce("class_id", "_doc"))
@@ -237,20 +242,26 @@ class _Linking:
 
         Sketches of more than ``few`` texts are left after they were aligned with their hubs; returns their documents.
         """
-        members = members.select("sketch", "_doc", "kmers", "weight")
+        columns = ["sketch", "_doc", "kmers", "rest", "weight"]
         left = members
         for turn in range(HUBS):
-            left = self._unsettled(left, f"{name}-left-{turn}")
+            left = self._unsettled(left.select(columns), f"{name}-left-{turn}")
             # The original of many edited copies has the most weight.
-            hub = left.groupBy("sketch").agg(F.max(F.struct("weight", "_doc", "kmers", "class_id")).alias("hub"))
-            met = left.join(hub, "sketch").filter("class_id != hub.class_id")
-            self._align(met.select(F.col("_doc").alias("a"), "kmers", F.col("hub._doc").alias("b"), F.col("hub.kmers").alias("other_kmers")), f"{name}-hub-{turn}")
-            left = met.select("sketch", "_doc", "kmers", "weight")
-        left = self._unsettled(members, f"{name}-left")
+            hub = left.groupBy("sketch").agg(F.max(F.struct("weight", "_doc", "kmers", "rest", "class_id")).alias("hub"))
+            left = left.alias("own").join(hub, "sketch").filter("own.class_id != hub.class_id")
+            self._align(left.filter(self._may_agree("own", "hub")).select(F.col("own._doc").alias("a"), F.col("hub._doc").alias("b")), f"{name}-hub-{turn}")
+        left = self._unsettled(members.select(columns), f"{name}-left")
         small = left if few is None else left.filter(F.col("texts") <= few)
-        others = small.select("sketch", F.col("_doc").alias("b"), F.col("kmers").alias("other_kmers"), F.col("class_id").alias("other_class"))
-        pairs = small.withColumnRenamed("_doc", "a").join(others, "sketch").filter((F.col("a") > F.col("b")) & (F.col("class_id") != F.col("other_class")))
-        self._align(pairs, f"{name}-few")
+        # The shorter text of a similar pair has the common k-mer so far ahead that most of the text is left.
+        shorter = small.filter(F.col("rest") >= F.lit(2 * self.similarity / (1 + self.similarity) - 1e-9) * F.col("kmers"))
+        pairs = shorter.alias("own").join(
+            small.alias("other"),
+            (F.col("own.sketch") == F.col("other.sketch"))
+            & (F.struct("own.kmers", "own._doc") < F.struct("other.kmers", "other._doc"))
+            & (F.col("own.class_id") != F.col("other.class_id"))
+            & self._may_agree("own", "other"),
+        )
+        self._align(pairs.select(F.col("own._doc").alias("a"), F.col("other._doc").alias("b")), f"{name}-few")
         return left.limit(0) if few is None else left.filter(F.col("texts") > few).select("_doc").distinct()
 
 
@@ -275,7 +286,10 @@ def _counter(kmers: np.ndarray) -> np.ndarray:
 
 
 def _rarest(counts: np.ndarray, similarity: float):
-    """Each text's rarest k-mers, so many that any similar text has one of them among its own rarest."""
+    """Each text's rarest k-mers, so many that any similar text has one of them among its own rarest.
+
+    ``rest`` counts the k-mers from there on. A pair whose first common k-mer leaves too few can't be similar.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text", 1 << 20):
@@ -291,9 +305,10 @@ def _rarest(counts: np.ndarray, similarity: float):
                     rows.column("_doc").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
                     pa.array(content.repeat(sizes)),
                     pa.array(np.array([len(k) for k in own], np.int32).repeat(sizes)),
+                    pa.array(np.concatenate([len(k) - np.arange(size, dtype=np.int32) for k, size in zip(own, sizes)]).astype(np.int32)),
                     pa.array(np.concatenate(rarest).view(np.int64)),
                 ],
-                names=["_doc", "content", "kmers", "sketch"],
+                names=["_doc", "content", "kmers", "rest", "sketch"],
             )
 
     return choose
