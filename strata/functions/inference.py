@@ -23,4 +23,4 @@ def narrowest_type(column: str) -> Column:
         "double": value.rlike(_NUMBER),
         "timestamp": value.rlike(_MOMENT) & F.try_to_timestamp(value, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull(),
     }
-    return F.coalesce(*[F.when(F.bool_and(fit), kind) for kind, fit in fits.items()], F.lit("string"))
+    return F.coalesce(*[F.when(F.bool_and(F.when(value.isNotNull(), fit)), kind) for kind, fit in fits.items()], F.lit("string"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.operators.gates import require_unique_key
-from strata.sources.tables import table_overwrite
+from strata.sources.tables import table_overwrite, table_scan
 
 
 def upsert(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -59,5 +59,5 @@ def merge_into(
         return spark.read.format("delta").load(stored_path).count()
     if stored_path.rstrip("/") == target_path.rstrip("/"):
         raise ValueError("a Parquet merge must write to a new path")
-    stored = spark.read.format(fmt).load(stored_path)
+    stored = table_scan(spark, stored_path, fmt=fmt)
     return table_overwrite(upsert(stored, batch, keys), target_path, fmt)

@@ -128,7 +128,7 @@ def null_profile(tables: Mapping[str, DataFrame], only_nonzero: bool = True) ->
         "null_count",
         "rows",
         half_up_percent("null_count", "rows").alias("null_pct"),
-    )
+    ).orderBy(F.desc("null_count"), "table_name", "column_name")
 
 
 def cast_audit(df: DataFrame, types: Mapping[str, str], table_name: str) -> DataFrame:

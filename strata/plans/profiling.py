@@ -7,6 +7,7 @@ text unless a report says it types them first, with the silver typing rule.
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +45,8 @@ from strata.specs import (
     Dataset,
 )
 
+log = logging.getLogger(__name__)
+
 
 def read_tables(spark: SparkSession, root: str, names=None, dataset: Dataset = MARKETPLACE) -> dict[str, DataFrame]:
     """The stored tables of ``dataset`` (or just ``names``) under ``root``, by name."""
@@ -193,15 +196,17 @@ def apply_types_strict(spark: SparkSession, root: str, dataset: Dataset = MARKET
 def overwrite_twice(spark: SparkSession, root: str, target: str | None = None, table: str = "purchase_orders") -> DataFrame:
     """Write a table to ``target`` twice, each write replacing the last, and read it back.
 
-    Both writes must report the table's row count; a mismatch raises.
+    Each write's row count is logged. One that differs from the source's raises.
     """
     path = target or scratch_path(spark, f"overwrite_{table}")
     source = TableFolder(root).read(spark, table)
-    counts = [table_overwrite(source, path) for _ in range(2)]
-    stored = table_scan(spark, path)
-    if counts[0] != counts[1]:
-        raise RuntimeError(f"overwrites of {table} wrote {counts[0]} then {counts[1]} rows")
-    return stored
+    expected = source.count()
+    for _ in range(2):
+        rows = table_overwrite(source, path)
+        log.info("%s: %d rows written, %d in the source", table, rows, expected)
+        if rows != expected:
+            raise RuntimeError(f"an overwrite of {table} wrote {rows} of {expected} rows")
+    return table_scan(spark, path)
 
 
 def require_review_grain(spark: SparkSession, root: str) -> tuple[int, int]:

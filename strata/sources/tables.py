@@ -1,7 +1,9 @@
 """Stored tables: reading by path and replacing with a row count taken during the write.
 
-Parquet is the default format. A table is replaced by renaming, so a failed write
-leaves the old one; where Delta Lake is installed, ``fmt="delta"`` replaces in one commit.
+A table is a folder of versions. Each version is written once and never moves, and a marker without content, made when
+it is complete, publishes it. Readers take the version published last. So a reader that started before a replacement finishes on
+the version it has, and no moment is without a complete table. A plain folder of files is read as it is. Where
+Delta Lake is installed, ``fmt="delta"`` keeps versions itself.
 """
 
 from __future__ import annotations
@@ -13,11 +15,31 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 
+VERSIONS = "_versions"
+PUBLISHED = "_published"
+
+
+def _folder(spark: SparkSession, path: str):
+    """The file system of a path, and the path as it takes it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def table_versions(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a table's published versions, oldest first. Only the last is read; remove others once no reader is left."""
+    path = path.rstrip("/")
+    fs, published = _folder(spark, f"{path}/{PUBLISHED}")
+    if not fs.exists(published):
+        return []
+    names = sorted(marker.getPath().getName() for marker in fs.listStatus(published))
+    return [f"{path}/{VERSIONS}/{name}" for name in names]
+
+
 def table_scan(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Read a stored table, optionally only ``columns`` (pruned at the scan)."""
-    df = spark.read.format(fmt).load(path)
+    df = spark.read.format(fmt).load((table_versions(spark, path) or [path])[-1])
     return df.select(*columns) if columns else df
 
 
@@ -28,53 +50,47 @@ def observed_write(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
     return int(observation.get["rows"])
 
 
-#: Tables that this process wrote, and so may remove once they are replaced.
-_written: set[str] = set()
-
-
 def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     """Replace the table at ``path`` with ``df`` and return the rows written.
 
-    The new table is written beside the old one and takes its place by renaming, so ``df`` may read
-    from the old table and a failed write leaves it as it was. A replaced table that an
-    earlier process wrote stays beside it as ``<path>.replaced-<id>``, for the caller to remove.
+    ``df`` may read from the table it replaces. A failed write publishes nothing and removes what it wrote. Replaced
+    versions stay for readers that still use them; ``table_versions`` lists them.
     """
     if fmt == "delta":
         return observed_write(df, lambda d: d.write.format(fmt).mode("overwrite").save(path))
-    fresh = f"{path.rstrip('/')}.new-{uuid.uuid4().hex[:12]}"
+    version = _next_version(df.sparkSession, path)
+    fresh = f"{path.rstrip('/')}/{VERSIONS}/{version}"
     try:
         rows = observed_write(df, lambda d: d.write.format(fmt).save(fresh))
     except Exception:
-        fs, (partial,) = _hadoop_paths(df.sparkSession, fresh)
+        fs, partial = _folder(df.sparkSession, fresh)
         fs.delete(partial, True)
         raise
-    publish(df.sparkSession, fresh, path)
+    _publish_version(df.sparkSession, path, version)
     return rows
 
 
-def _hadoop_paths(spark: SparkSession, *paths: str):
-    """The file system of the first path, and all paths as it takes them."""
-    found = [spark.sparkContext._jvm.org.apache.hadoop.fs.Path(p) for p in paths]
-    return found[0].getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+def _next_version(spark: SparkSession, path: str) -> str:
+    """A new name that sorts after those of all published versions."""
+    last = table_versions(spark, path)[-1:]
+    number = int(last[0].rsplit("/", 1)[1].split("-")[0]) + 1 if last else 1
+    return f"{number:010d}-{uuid.uuid4().hex[:12]}"
+
+
+def _publish_version(spark: SparkSession, path: str, version: str) -> None:
+    fs, marker = _folder(spark, f"{path.rstrip('/')}/{PUBLISHED}/{version}")
+    fs.create(marker, False).close()
 
 
 def publish(spark: SparkSession, written: str, path: str) -> None:
-    """Move the complete table at ``written`` to ``path`` on the same file system, in place of any table there."""
-    path = path.rstrip("/")
-    fs, (target, fresh, old) = _hadoop_paths(spark, path, written, f"{path}.replaced-{uuid.uuid4().hex[:12]}")
-    if target.getParent() is not None:
-        fs.mkdirs(target.getParent())
-    replaces = fs.exists(target)
-    if replaces and not fs.rename(target, old):
-        raise OSError(f"cannot set aside the table at {path}; the new one is at {fresh.toString()}")
-    if not fs.rename(fresh, target):
-        if replaces:
-            fs.rename(old, target)
+    """Make the complete table at ``written`` the new version of the table at ``path``, on the same file system."""
+    version = _next_version(spark, path)
+    own = (table_versions(spark, written) or [written])[-1]
+    fs, target = _folder(spark, f"{path.rstrip('/')}/{VERSIONS}/{version}")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_folder(spark, own)[1], target):
         raise OSError(f"cannot move the new table to {path}")
-    name = fs.makeQualified(target).toString()
-    if replaces and name in _written:
-        fs.delete(old, True)
-    _written.add(name)
+    _publish_version(spark, path, version)
 
 
 class Lakehouse:

@@ -25,6 +25,7 @@ TABLES = (
     "category_translation",
     "payment_settlements",
     "partner_reviews",
+    "dropped_lines",
 )
 
 

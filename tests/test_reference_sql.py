@@ -60,6 +60,8 @@ CASES = [
     (gold.seller_scorecard, gold.SELLER_SCORECARD_SQL, False),
     (gold.customer_retention, gold.CUSTOMER_RETENTION_SQL, False),
     (gold.delivery_lanes, gold.DELIVERY_LANES_SQL, False),
+    (gold.order_cancellations, gold.ORDER_CANCELLATIONS_SQL, False),
+    (gold.category_affinity, gold.CATEGORY_AFFINITY_SQL, False),
 ]
 
 # Jobs whose gate fails on the odd tables (repeated rows break their grain).
