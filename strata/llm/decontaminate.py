@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.llm.staging import unused_name
+
 _WORD = re.compile(r"\w+")
 
 
@@ -46,12 +48,15 @@ def best_match(pattern: str, text: str) -> tuple[int, int]:
 
 
 class ItemMatcher:
-    """Finds items in texts within ``error_rate`` edits per character."""
+    """Finds items in texts within ``error_rate`` edits per character.
+
+    An item includes the spaces around its words, so that it is not found inside longer words.
+    """
 
     def __init__(self, items: list[tuple[object, str]], error_rate: float):
         import ahocorasick
 
-        self.items = [(i, t, int(len(t) * error_rate)) for i, t in items if t]
+        self.items = [(i, f" {t} ", int(len(t) * error_rate)) for i, t in items if t]
         self.automaton = ahocorasick.Automaton()
         pieces: dict[str, list[tuple[int, int]]] = defaultdict(list)
         for n, (_, t, budget) in enumerate(self.items):
@@ -69,6 +74,7 @@ class ItemMatcher:
         regions: dict[int, list[list[int]]] = {}
         if not self.items:
             return
+        text = f" {text} "
         for end, owners in self.automaton.iter(text):
             for n, own_end in owners:
                 _, item, budget = self.items[n]
@@ -85,8 +91,8 @@ class ItemMatcher:
             found = min((*best_match(item, text[max(a, 0) : b]), max(a, 0)) for a, b in spans)
             if found[0] <= budget:
                 end = found[2] + found[1]
-                first = text.count(" ", 0, max(0, end - len(item)))
-                yield key, found[0], first, text.count(" ", 0, end)
+                first = text.count(" ", 1, max(1, end - len(item) + 1))
+                yield key, found[0], first, text.count(" ", 1, max(1, end - 1))
 
 
 def benchmark_matches(
@@ -139,5 +145,6 @@ def _matcher(key: str, text: str, item: str, items: list[tuple[object, str]], er
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
     """``docs`` without the documents in which a benchmark item occurs; keys must be unique."""
-    hits = benchmark_matches(docs, benchmark, key, **options).select(F.col(key).alias("_hit")).distinct()
-    return docs.join(hits, docs[key].eqNullSafe(F.col("_hit")), "left_anti")
+    hit = unused_name(docs, "_hit")
+    hits = benchmark_matches(docs, benchmark, key, **options).select(F.col(key).alias(hit)).distinct()
+    return docs.join(hits, docs[key].eqNullSafe(F.col(hit)), "left_anti")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.buffers import text_slices
-from strata.llm.staging import Staging
+from strata.llm.staging import Staging, unused_name
 
 WINDOW = 32
 #: A cut where the hash's highest 12 bits are zero: chunks of 4 KiB on average.
@@ -120,5 +120,6 @@ def _some_id_is_shared(texts: DataFrame, text: str, seed: int) -> bool:
 
 def drop_duplicate_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without the documents whose text also has a larger key; keys must be unique."""
-    kept = duplicate_texts(docs, key, text).filter("kept").select(F.col(key).alias("_kept_id"))
-    return docs.join(kept, docs[key].eqNullSafe(F.col("_kept_id")), "left_semi")
+    stays = unused_name(docs, "_kept_id")
+    kept = duplicate_texts(docs, key, text).filter("kept").select(F.col(key).alias(stays))
+    return docs.join(kept, docs[key].eqNullSafe(F.col(stays)), "left_semi")

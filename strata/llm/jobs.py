@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from strata.llm import decontaminate, exact_dedup, html_extract, language_id, le
 from strata.llm.staging import Staging
 from strata.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 
 def shard_corpus(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where the global shuffle puts each document among 40 shards, read back from the shards."""
@@ -78,18 +81,36 @@ def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     return near_dedup.near_duplicates(TableFolder(sf_dir).read(spark, "documents", ["doc_id", "text"]))
 
 
+def log_gaps(found: DataFrame) -> int:
+    """Log every gap in what was read from archives, and return their number."""
+    gaps = 0
+    for gap in found.filter("error IS NOT NULL").select("file", "start", "end", "error").toLocalIterator():
+        log.warning("%s: no record in bytes %d to %d: %s", *gap)
+        gaps += 1
+    return gaps
+
+
 def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Write every page to WARC archives and report each as the archives give it back."""
+    """Write every page to WARC archives and report each as the archives give it back.
+
+    Damaged stretches of an archive hold no record; each is logged with its file and bytes.
+    """
     path = Staging(spark, "warc").path("archives")
     warc.write_archives(TableFolder(sf_dir).read(spark, "pages", ["page_id", "url", "html"]), path)
-    records = warc.read_archives(spark, path).filter("error IS NULL").select(
+    found = warc.read_archives(spark, path).select(
+        "file",
+        "start",
+        "end",
+        "error",
         warc.page_number("record_id").cast("long").alias("page_id"),
         F.octet_length("payload").cast("long").alias("own_bytes"),
         "payload_digest",
         F.col("type").alias("record_type"),
         warc.page_number("refers_to").cast("long").alias("refers_to"),
     )
-    records = Staging(spark, "warc-records").keep(records, "records")
+    found = Staging(spark, "warc-records").keep(found, "records")
+    log_gaps(found)
+    records = found.filter("error IS NULL").drop("file", "start", "end", "error")
     responses = (
         records.filter("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest").agg(F.max("own_bytes").alias("first_bytes"))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.buffers import text_slices
+from strata.llm.staging import unused_name
 
 #: Bytes of an n-gram.
 N = 5
@@ -121,11 +122,12 @@ def predict_languages(docs: DataFrame, filters: LanguageFilters, text: str = "te
     docs = docs.drop("lang_pred", "score")
     best = F.arrow_udf(_best(filters), "struct<lang_pred: string, score: double>")
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)) & F.lit(bool(filters.languages))
-    found = docs.withColumn("_best", best(F.lower(text)))
+    own = unused_name(docs, "_best")
+    found = docs.withColumn(own, best(F.lower(text)))
     return found.select(
         *docs.columns,
-        F.when(has_letter, F.col("_best.lang_pred")).otherwise("und").alias("lang_pred"),
-        F.when(has_letter, F.col("_best.score")).otherwise(0.0).alias("score"),
+        F.when(has_letter, F.col(own)["lang_pred"]).otherwise("und").alias("lang_pred"),
+        F.when(has_letter, F.col(own)["score"]).otherwise(0.0).alias("score"),
     )
 
 

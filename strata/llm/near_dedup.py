@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from strata.llm.buffers import text_slices
 from strata.llm.hashing import mixed, span_hashes, words
 from strata.llm.repeats import document_order
-from strata.llm.staging import Staging
+from strata.llm.staging import Staging, unused_name
 from strata.operators.components import connected_components
 
 K = 5
@@ -321,8 +321,9 @@ def _content(kmers: np.ndarray) -> int:
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with one document of each class, that of the least key; rows without a key stay."""
-    dropped = near_duplicates(docs, key, text).filter(F.col(key) != F.col("class_id")).select(F.col(key).alias("_dropped"))
-    return docs.join(dropped, docs[key] == F.col("_dropped"), "left_anti")
+    goes = unused_name(docs, "_dropped")
+    dropped = near_duplicates(docs, key, text).filter(F.col(key) != F.col("class_id")).select(F.col(key).alias(goes))
+    return docs.join(dropped, docs[key] == F.col(goes), "left_anti")
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,8 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 PLAIN_SPLIT = SPLIT.replace(r"|\s+(?!\S)", "")
 _RUN = re.compile(r"\s\s\S")
 
+END_MARK = "<|endoftext|>"
+
 K1, B = 1.2, 0.75
 #: Rarest terms of a document, by which it is sorted into shards.
 RARE_TERMS = 8
@@ -45,8 +47,12 @@ def _encoders(ranks_path: str):
 
 
 def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
-    """The text's ids in the byte-level vocabulary, without special tokens."""
+    """The text's ids in the byte-level vocabulary. None are added, but an end mark in the text has its own id, the one after all others."""
     plain, full = _encoders(os.path.join(tokenizer_dir, "byte_bpe_50k.tiktoken"))
+    if END_MARK in text:
+        first, *others = (token_ids(part, tokenizer_dir) for part in text.split(END_MARK))
+        mark = np.array([full.n_vocab], np.uint32)
+        return np.concatenate([first, *(ids for other in others for ids in (mark, other))])
     return np.array((full if _RUN.search(text) else plain).encode_ordinary(text), np.uint32)
 
 
@@ -134,7 +140,7 @@ def pack_documents(
     idf = np.log1p((rows - spread + 0.5) / (spread + 0.5)).astype(np.float32)
     return (
         tokens.mapInArrow(_sorter(spread), f"`{key}` {kind}, _bytes int, _length int, _ids binary, _rare binary")
-        .repartitionByRange(shards, "_rare", key, "_ids")
+        .repartitionByRange(shards, "_rare", key)
         .sortWithinPartitions("_rare", key, "_ids")
         .mapInArrow(
             _packer(key, window, idf, (length or 0) / max(rows, 1), 2 * shard_bytes, 2 * shard_rows),

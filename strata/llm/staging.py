@@ -10,6 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from strata.sources.storage import scratch_path
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 class Staging:
     """A new folder under the session's shared checkpoint folder for one run's intermediate tables.
 
