@@ -1,8 +1,9 @@
-"""References between tables that nobody declared, found in the values themselves."""
+"""References between tables and dependencies between columns that nobody declared, found in the values themselves."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,3 +64,55 @@ def find_references(tables: Mapping[str, DataFrame], covered: float = 0.95) -> D
 def discover_references(spark: SparkSession, root: str) -> DataFrame:
     """Every reference between the marketplace's columns, declared or not, with its orphaned rows."""
     return find_references(read_tables(spark, root, REFERENCE_TABLES))
+
+
+#: Texts longer than this are compared by their SHA-256.
+_LONG_TEXT = 64
+DEPENDENCY_SCHEMA = "table_name string, determined_by string, determined_column string, repeat_rows bigint, breaking_rows bigint"
+
+
+def _broken_rules(rows: DataFrame, rules: list[tuple[tuple[str, ...], str]]) -> dict[int, tuple[int, int]]:
+    """For each rule, by its place: the rows beyond the first of each combination of its columns, and the fewest rows that break it."""
+    cases = [F.struct(F.lit(n).alias("rule"), F.array(*own).cast("array<string>").alias("own"), F.col(other).alias("other")) for n, (own, other) in enumerate(rules)]
+    counted = rows.select(F.inline(F.array(*cases))).groupBy("rule", "own", "other").agg(F.count(F.lit(1)).alias("rows"))
+    groups = counted.groupBy("rule", "own").agg(F.sum("rows").alias("rows"), F.max("rows").alias("most"))
+    totals = groups.groupBy("rule").agg(F.sum(F.col("rows") - 1), F.sum(F.col("rows") - F.col("most")))
+    return {rule: (repeats, breaking) for rule, repeats, breaking in totals.collect()}
+
+
+def find_dependencies(df: DataFrame, most_columns: int = 2, broken: float = 0.05) -> list[tuple[str, str, int, int]]:
+    """Smallest sets of columns that nearly determine another column of ``df``, with the rows that repeat the set and those that break the rule.
+
+    A set determines a column if at most the share ``broken`` of its repeated rows break the rule. NULL is a value
+    like any other, and equal rows count once. Larger sets are only tried where no part of them determines the column
+    or is a key already; all sets of one size take a single job.
+    """
+    short = lambda c: F.when(F.length(c) > _LONG_TEXT, F.sha2(F.col(c), 256)).otherwise(F.col(c)).alias(c)
+    path = scratch_path(df.sparkSession, "dependency_rows")
+    table_overwrite(df.select(*[short(c) for c in df.columns]).distinct(), path)
+    rows = table_scan(df.sparkSession, path)
+    found, keys, determined = [], [], []
+    for size in range(most_columns + 1):
+        rules = [
+            (own, other)
+            for own in combinations(df.columns, size)
+            if not any(set(key) <= set(own) for key in keys)
+            for other in df.columns
+            if other not in own and not any(other == column and set(part) <= set(own) for part, column in determined)
+        ]
+        if not rules:
+            continue
+        for place, (repeats, breaking) in sorted(_broken_rules(rows, rules).items()):
+            own, other = rules[place]
+            if not repeats:
+                keys.append(own)
+            elif breaking <= broken * repeats:
+                determined.append((own, other))
+                found.append((",".join(own), other, repeats, breaking))
+    return found
+
+
+def discover_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Which columns of the marketplace's tables nearly determine which others, and how many rows break each rule."""
+    found = [(name, *rule) for name, df in read_tables(spark, root).items() for rule in find_dependencies(df)]
+    return spark.createDataFrame(found, DEPENDENCY_SCHEMA)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
+from itertools import combinations
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.inference import narrowest_type
 from strata.plans import forecast
-from strata.plans.discovery import REFERENCE_TABLES, discover_references, find_references
+from strata.plans.discovery import REFERENCE_TABLES, discover_references, find_dependencies, find_references
 from strata.sources.tables import table_overwrite, table_scan, table_versions
 from strata.streaming import finish
 from strata.streaming.history import history_stream, read_history, set_aside_stream
@@ -111,3 +114,25 @@ def test_references_agree_with_comparing_all_columns(spark, request, folder):
 def test_references_of_tables_without_values(spark):
     empty = spark.createDataFrame([(None,)], "a string")
     assert find_references({"t": empty, "u": empty.limit(0)}).count() == 0
+
+
+@pytest.mark.parametrize("table", ["geolocation", "order_payments", "order_reviews"])
+def test_dependencies_agree_with_trying_all_sets(spark, odd, table):
+    df = spark.read.parquet(f"{odd}/{table}.parquet")
+    rows = [r.asDict() for r in df.distinct().collect()]
+    expected, determined = [], set()
+    for own in (c for size in range(3) for c in combinations(df.columns, size)):
+        for other in set(df.columns) - set(own):
+            groups = defaultdict(Counter)
+            for r in rows:
+                groups[tuple(r[c] for c in own)][r[other]] += 1
+            repeats, breaking = len(rows) - len(groups), sum(g.total() - max(g.values()) for g in groups.values())
+            if repeats and breaking <= 0.05 * repeats and not any((part, other) in determined for n in range(len(own)) for part in combinations(own, n)):
+                determined.add((own, other))
+                expected.append((",".join(own), other, repeats, breaking))
+    assert sorted(find_dependencies(df)) == sorted(expected)
+
+
+def test_dependencies_of_tables_without_repeats(spark):
+    assert find_dependencies(spark.createDataFrame([], "a string, b string")) == []
+    assert find_dependencies(spark.createDataFrame([("x", None)], "a string, b string")) == []
