@@ -43,3 +43,10 @@ def require_key_preservation(distinct_keys: int, result_rows: int, null_keys: in
         raise GateError(
             f"{label}: {result_rows} rows for {distinct_keys} distinct {key} values{reason}"
         )
+
+
+def require_all_keys(source: DataFrame, result: DataFrame, key: str, label: str) -> None:
+    """Raise ``GateError`` unless ``result`` has as many rows with a key as ``source`` has distinct values, each counted on its own side."""
+    keys = source.select(key).distinct().agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
+    rows = result.filter(F.col(key).isNotNull()).count()
+    require_key_preservation(int(keys["keys"]), rows, int(keys["nulls"]), key, label)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strata.functions import typed
-from strata.operators.gates import GateError, require_key_preservation, require_unique_key
+from strata.operators.gates import GateError, require_all_keys, require_unique_key
 from strata.operators.profile import cast_audit
 from strata.operators.transform import apply_types, collapse_by_key, fill_defaults, lookup_enrich, stamp_processed
 from strata.sources.storage import checkpoint_root
@@ -181,16 +181,14 @@ def refine_locations(
     """Collapse points to one row per typed key: mean coordinates and the modal (city, state) pair.
 
     The collapsed table is small (one row per key) and is checkpointed, so the
-    gate and the write share one computation. The gate raises when a key value
-    cannot become a row, which is the case for a NULL key.
+    gate and the write share one computation. The gate counts the keys of the typed source and raises
+    if one has no row, which is always the case for a NULL key.
     """
     audit = audited(bronze, types, table_name, on_error)
     typed_rows = apply_types(bronze, types)
     checkpoint_root(bronze.sparkSession)
     collapsed = collapse_by_key(typed_rows, key, list(mean), list(mode)).checkpoint()
-    stats = collapsed.agg(F.count(F.lit(1)).alias("keys"), F.count_if(F.col(key).isNull()).alias("nulls")).first()
-    distinct_keys, null_keys = int(stats["keys"]), int(stats["nulls"])
-    require_key_preservation(distinct_keys, distinct_keys - null_keys, null_keys, key, f"silver {table_name}")
+    require_all_keys(typed_rows, collapsed, key, f"silver {table_name}")
     silver = stamp_processed(collapsed.filter(F.col(key).isNotNull()).select(key, *mean, *mode), at)
     table, rows = _store(silver, out, fmt)
     return Refined(table, audit, rows)

@@ -30,6 +30,7 @@ from strata.operators import (
     uncovered_rows,
     upsert,
 )
+from strata.operators.gates import require_all_keys
 from strata.plans.silver import refine_locations, refine_products
 from strata.specs import ForeignKey
 
@@ -158,3 +159,12 @@ def test_upsert_replaces_inserts_and_rejects_repeats(spark):
     assert sorted(tuple(r) for r in upsert(merged, batch, ["k"]).collect()) == [("a", 1), ("b", 20), ("c", 30)]
     with pytest.raises(GateError):
         upsert(stored, batch.unionByName(batch), ["k"])
+
+
+def test_a_lost_key_fails_the_gate(spark):
+    source = spark.createDataFrame([(1,), (1,), (2,), (3,)], "zip int")
+    require_all_keys(source, source.distinct(), "zip", "zips")
+    with pytest.raises(GateError, match="2 rows for 3 distinct zip values"):
+        require_all_keys(source, source.distinct().filter("zip != 2"), "zip", "zips")
+    with pytest.raises(GateError, match="1 NULL zip key"):
+        require_all_keys(source.union(spark.createDataFrame([(None,)], "zip int")), source.distinct(), "zip", "zips")
