@@ -2,7 +2,8 @@
 
 A table is a folder of versions. Each version is written once and never moves, and a marker without content, made when
 it is complete, publishes it. Readers take the version published last. So a reader that started before a replacement finishes on
-the version it has, and no moment is without a complete table. A plain folder of files is read as it is. Where
+the version it has, and no moment is without a complete table. A version may hold some of its rows in folders of earlier
+versions, so a change rewrites only the folders it touches. A plain folder of files is read as it is. Where
 Delta Lake is installed, ``fmt="delta"`` keeps versions itself.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 VERSIONS = "_versions"
 PUBLISHED = "_published"
+KEPT_FOLDERS = "_folders"
 
 
 def _folder(spark: SparkSession, path: str):
@@ -26,7 +28,10 @@ def _folder(spark: SparkSession, path: str):
 
 
 def table_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of a table's published versions, oldest first. Only the last is read; remove others once no reader is left."""
+    """The folders of a table's published versions, oldest first.
+
+    Only the last is read. Others can go once no reader is left, but for what ``table_folders`` still names.
+    """
     path = path.rstrip("/")
     fs, published = _folder(spark, f"{path}/{PUBLISHED}")
     if not fs.exists(published):
@@ -35,11 +40,25 @@ def table_versions(spark: SparkSession, path: str) -> list[str]:
     return [f"{path}/{VERSIONS}/{name}" for name in names]
 
 
+def table_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders that hold the rows of the version published last; the path itself for a plain folder of files."""
+    version = (table_versions(spark, path) or [path])[-1]
+    fs, listed = _folder(spark, f"{version}/{KEPT_FOLDERS}")
+    if not fs.exists(listed):
+        return [version]
+    stream = fs.open(listed)
+    try:
+        names = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+    return [f"{path.rstrip('/')}/{VERSIONS}/{name}" for name in names]
+
+
 def table_scan(
     spark: SparkSession, path: str, columns: Sequence[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Read a stored table, optionally only ``columns`` (pruned at the scan)."""
-    df = spark.read.format(fmt).load((table_versions(spark, path) or [path])[-1])
+    df = spark.read.format(fmt).load(table_folders(spark, path))
     return df.select(*columns) if columns else df
 
 
@@ -70,6 +89,32 @@ def table_overwrite(df: DataFrame, path: str, fmt: str = "parquet") -> int:
     return rows
 
 
+def write_parts(df: DataFrame, path: str, part: str, keep: Sequence[str] = ()) -> int:
+    """Publish a version of ``df``, one folder per value of ``part``, and of the folders ``keep`` of earlier versions.
+
+    Return the rows written. ``part`` itself is not stored as a column. A failed write publishes nothing and removes what it wrote.
+    """
+    spark, path = df.sparkSession, path.rstrip("/")
+    version = _next_version(spark, path)
+    fs, fresh = _folder(spark, f"{path}/{VERSIONS}/{version}")
+    try:
+        rows = observed_write(df, lambda d: d.hint("rebalance", F.col(part)).write.partitionBy(part).parquet(fresh.toString()))
+        new = sorted(f.getPath().getName() for f in fs.listStatus(fresh) if f.isDirectory())
+        names = [folder.split(f"/{VERSIONS}/", 1)[1] for folder in keep] + [f"{version}/{name}" for name in new]
+        # Without any row, the version's own folder holds the columns.
+        if names:
+            stream = fs.create(_folder(spark, f"{fresh.toString()}/{KEPT_FOLDERS}")[1], False)
+            stream.write(bytearray("\n".join(names), "utf-8"))
+            stream.close()
+        else:
+            df.drop(part).write.mode("append").parquet(fresh.toString())
+    except Exception:
+        fs.delete(fresh, True)
+        raise
+    _publish_version(spark, path, version)
+    return rows
+
+
 def _next_version(spark: SparkSession, path: str) -> str:
     """A new name that sorts after those of all published versions."""
     last = table_versions(spark, path)[-1:]
@@ -86,6 +131,8 @@ def publish(spark: SparkSession, written: str, path: str) -> None:
     """Make the complete table at ``written`` the new version of the table at ``path``, on the same file system."""
     version = _next_version(spark, path)
     own = (table_versions(spark, written) or [written])[-1]
+    if table_folders(spark, written) != [own]:
+        raise ValueError(f"{written} is stored in parts and can't be moved")
     fs, target = _folder(spark, f"{path.rstrip('/')}/{VERSIONS}/{version}")
     fs.mkdirs(target.getParent())
     if not fs.rename(_folder(spark, own)[1], target):
