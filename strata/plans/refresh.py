@@ -1,9 +1,8 @@
 """Refresh the whole lakehouse: landing files to bronze, then every silver table in dependency order.
 
-All gates and strict-mode audits run on the landing data before the first
-write, so a run that fails a check stops with that error and leaves every
-table stored by an earlier run as it was. Then bronze is written, then
-silver: the category lookup before products, customers and sellers before the
+The landing files are parsed once, into staged bronze tables. All gates and
+strict-mode audits run on those, so a run that fails a check stops with that error and leaves every
+table stored by an earlier run as it was. Then the staged tables are published as bronze, then silver is written: the category lookup before products, customers and sellers before the
 zip coverage report, which reads the stored silver tables.
 """
 
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from strata.functions import instant, typed
 from strata.operators.gates import GateError, require_unique_key
-from strata.plans.bronze import LandingSource, as_bronze, ingest_raw, landing_sources
+from strata.plans.bronze import ingest_raw, landing_sources
 from strata.plans.silver import (
     audited,
     category_gate,
@@ -27,7 +26,7 @@ from strata.plans.silver import (
     refine_typed,
 )
 from strata.plans.silver_tables import zip_coverage_of
-from strata.sources.tables import Lakehouse, table_overwrite, table_scan
+from strata.sources.tables import Lakehouse, publish, staging_folder, table_overwrite, table_scan
 from strata.specs import MARKETPLACE, REVIEW_GRAIN, Dataset
 
 REPORT_SCHEMA = "layer string, table_name string, rows bigint"
@@ -46,9 +45,8 @@ SILVER_ORDER = (
 )
 
 
-def preflight(spark: SparkSession, sources: dict[str, LandingSource], dataset: Dataset, on_error: str) -> None:
-    """Run every gate and, in strict mode, every cast audit on the landing data; raise on the first failure."""
-    read = {name: as_bronze(spark, src, None) for name, src in sources.items()}
+def preflight(read: dict[str, DataFrame], dataset: Dataset, on_error: str) -> None:
+    """Run every gate and, in strict mode, every cast audit on the staged bronze tables; raise on the first failure."""
     if on_error == "fail":
         for name, df in read.items():
             audited(df, dataset[name].types, name, on_error)
@@ -76,9 +74,16 @@ def refresh_lakehouse(
     moment = instant(at)
     lake = Lakehouse(lakehouse_root, fmt)
     sources = {s.table: s for s in landing_sources(landing_root, dataset)}
-    preflight(spark, sources, dataset, on_error)
-
-    report = [("bronze", r["table_name"], r["rows"]) for r in ingest_raw(spark, list(sources.values()), lake, moment).collect()]
+    with staging_folder(spark, lakehouse_root) as folder:
+        staged = Lakehouse(folder)
+        ingested = ingest_raw(spark, list(sources.values()), staged, moment).collect()
+        preflight({name: staged.read(spark, "bronze", name) for name in sources}, dataset, on_error)
+        for name in sources:
+            if fmt == "parquet":
+                publish(spark, staged.bronze(name), lake.bronze(name))
+            else:
+                table_overwrite(staged.read(spark, "bronze", name), lake.bronze(name), fmt)
+    report = [("bronze", r["table_name"], r["rows"]) for r in ingested]
     bronze = {name: table_scan(spark, lake.bronze(name), fmt=fmt) for name in sources}
     stored: dict[str, DataFrame] = {}
     for name in SILVER_ORDER:

@@ -1,6 +1,6 @@
 """Bronze to silver: typed, audited, enriched or collapsed tables, written only after their checks.
 
-Every job audits its casts in one aggregate, runs its gates, and only then
+Every job that writes audits its casts in one aggregate, runs its gates, and only then
 writes; a failed gate or a strict-mode cast failure raises before anything is
 written, so a stored table from an earlier run stays as it was. Jobs return
 the silver table (read back from storage when written) and their reports.
@@ -39,11 +39,16 @@ def materialized(df: DataFrame) -> DataFrame:
     return df.sparkSession.createDataFrame(df.collect(), df.schema)
 
 
-def audited(bronze: DataFrame, types: Mapping[str, str], table_name: str, on_error: str) -> DataFrame:
-    """Run the cast audit (one job); in ``"fail"`` mode raise if any value fails its cast."""
+def audited(bronze: DataFrame, types: Mapping[str, str], table_name: str, on_error: str, writes: bool = True) -> DataFrame | None:
+    """Run the cast audit (one job); in ``"fail"`` mode raise if any value fails its cast.
+
+    Where nothing is written and no cast can fail the job, the audit runs only when it is read.
+    """
     if on_error not in ("null", "fail"):
         raise ValueError(f"on_error must be 'null' or 'fail', not {on_error!r}")
-    audit = materialized(cast_audit(bronze, types, table_name)) if types else None
+    audit = cast_audit(bronze, types, table_name) if types else None
+    if audit is not None and (writes or on_error == "fail"):
+        audit = materialized(audit)
     if on_error == "fail" and audit is not None:
         failing = [r for r in audit.collect() if r["new_nulls"] > 0]
         if failing:
@@ -69,7 +74,7 @@ def refine_typed(
     fmt: str = "parquet",
 ) -> Refined:
     """Cast, audit and stamp a table; all rows and bronze lineage are kept."""
-    audit = audited(bronze, types, table_name, on_error)
+    audit = audited(bronze, types, table_name, on_error, out is not None)
     silver = stamp_processed(apply_types(bronze, types), at)
     table, rows = _store(silver, out, fmt)
     return Refined(table, audit, rows)
@@ -92,7 +97,7 @@ def refine_reviews(
     table_name: str = "order_reviews",
 ) -> Refined:
     """Type reviews and enforce their grain before writing; a review on several orders keeps all rows."""
-    audit = audited(bronze, types, table_name, on_error)
+    audit = audited(bronze, types, table_name, on_error, out is not None)
     require_unique_key(bronze.select(*grain), grain, label=table_name)
     silver = stamp_processed(apply_types(bronze, types), at)
     table, rows = _store(silver, out, fmt)
@@ -132,7 +137,7 @@ def refine_products(
     counts are observed during the write instead of by a separate scan.
     """
     category_gate(lookup, on)
-    audit = audited(bronze, types, table_name, on_error)
+    audit = audited(bronze, types, table_name, on_error, out is not None)
     enriched = english_categories(apply_types(bronze, types), lookup, on, english)
     observation = Observation("unknown_categories")
     enriched = enriched.observe(
@@ -144,9 +149,8 @@ def refine_products(
     silver = stamp_processed(fill_defaults(enriched, {on: UNKNOWN, english: UNKNOWN}), at)
     table, rows = _store(silver, out, fmt)
     if rows is None:
-        counts = unknown_categories(bronze, lookup, on).first().asDict()
-    else:
-        counts = observation.get
+        return Refined(table, audit, None, {"unknown": unknown_categories(bronze, lookup, on)})
+    counts = observation.get
     spark = bronze.sparkSession
     unknown = spark.createDataFrame(
         [(counts["products"], counts["null_category"], counts["untranslated"], counts["null_category"] + counts["untranslated"])],
@@ -184,7 +188,7 @@ def refine_locations(
     gate and the write share one computation. The gate counts the keys of the typed source and raises
     if one has no row, which is always the case for a NULL key.
     """
-    audit = audited(bronze, types, table_name, on_error)
+    audit = audited(bronze, types, table_name, on_error, out is not None)
     typed_rows = apply_types(bronze, types)
     checkpoint_root(bronze.sparkSession)
     collapsed = collapse_by_key(typed_rows, key, list(mean), list(mode)).checkpoint()

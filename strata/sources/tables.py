@@ -10,7 +10,8 @@ Delta Lake is installed, ``fmt="delta"`` keeps versions itself.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -140,6 +141,18 @@ def publish(spark: SparkSession, written: str, path: str) -> None:
     _publish_version(spark, path, version)
 
 
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, on its file system, that is removed at the end with all that is still in it."""
+    path = f"{parent.rstrip('/')}/_staging-{uuid.uuid4().hex[:12]}"
+    fs, folder = _folder(spark, path)
+    fs.mkdirs(folder)
+    try:
+        yield path
+    finally:
+        fs.delete(folder, True)
+
+
 class Lakehouse:
     """Paths of bronze and silver tables under one root folder."""
 
