@@ -35,6 +35,8 @@ END_MARK = "<|endoftext|>"
 K1, B = 1.2, 0.75
 #: Rarest terms of a document, by which it is sorted into shards.
 RARE_TERMS = 8
+#: An id is common if more than one in so many documents of a shard has it.
+COMMON = 16
 
 
 @lru_cache(1)
@@ -56,41 +58,78 @@ def token_ids(text: str, tokenizer_dir: str) -> np.ndarray:
     return np.array((full if _RUN.search(text) else plain).encode_ordinary(text), np.uint32)
 
 
+def distinct_terms(ids: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """The different token ids of a document, in no order. ``place`` is working space with an entry for each id."""
+    steps = np.arange(len(ids), dtype=place.dtype)
+    place[ids] = steps
+    return ids[place[ids] == steps]
+
+
 class NeighbourIndex:
     """A BM25 inverted index over the token ids of a shard's documents.
 
-    ``idf`` has the weight of each token id and ``mean_length`` the mean length, both over all shards.
+    ``idf`` has the weight of each token id and ``mean_length`` the mean length, both over all shards. Ids that
+    many documents have are kept as columns of a matrix, which sums them faster than their posting lists would.
+    Once ``use`` has been told of half of the documents, the others are indexed anew.
     """
 
     def __init__(self, documents: list[np.ndarray], idf: np.ndarray, mean_length: float):
-        self.size = len(documents)
-        terms, counts = zip(*(np.unique(d, return_counts=True) for d in documents))
-        lengths = np.array([len(d) for d in documents])
-        owner = np.repeat(np.arange(self.size, dtype=np.int32), [len(t) for t in terms])
-        self.terms = terms
-        every, tf = np.concatenate(terms), np.concatenate(counts).astype(np.float32)
+        self.terms, counts = zip(*(np.unique(d, return_counts=True) for d in documents))
+        norm = (K1 * (1 - B + B * np.array([len(d) for d in documents]) / mean_length)).astype(np.float32)
+        self.weights = [idf[t] * n * np.float32(K1 + 1) / (n + k) for t, n, k in zip(self.terms, counts, norm)]
+        self.unused = np.ones(len(documents), bool)
+        self.left = len(documents)
+        self._index()
+
+    def _index(self) -> None:
+        self.members = np.flatnonzero(self.unused)
+        sizes = [len(self.terms[m]) for m in self.members]
+        owner = np.repeat(np.arange(len(sizes)), sizes)
+        every = np.concatenate([self.terms[m] for m in self.members])
+        weight = np.concatenate([self.weights[m] for m in self.members])
+        spread = np.bincount(every)
+        common = np.flatnonzero(spread * COMMON > len(sizes))
+        self.column = np.full(len(spread), -1)
+        self.column[common] = np.arange(len(common))
+        column = self.column[every]
+        dense = column >= 0
+        self.matrix = np.zeros((len(sizes), len(common)), np.float32)
+        self.matrix[owner[dense], column[dense]] = weight[dense]
+        every, owner, weight = every[~dense], owner[~dense], weight[~dense]
         order = np.argsort(every, kind="stable")
-        self.first = np.searchsorted(every[order], np.arange(int(every.max()) + 2))
-        norm = (K1 * (1 - B + B * lengths / mean_length)).astype(np.float32)
-        self.owner = owner[order]
-        self.weight = (idf[every] * tf * (K1 + 1) / (tf + norm[owner]))[order]
+        self.first = np.searchsorted(every[order], np.arange(len(spread) + 1))
+        self.owner, self.weight = owner[order], weight[order].astype(np.float64)
+
+    def use(self, document: int) -> None:
+        self.unused[document] = False
+        self.left -= 1
+        if self.left and 2 * self.left <= len(self.members):
+            self._index()
 
     def scores(self, seed: int) -> np.ndarray:
-        """Each document's similarity to ``seed``, over all terms of it."""
+        """Each document's similarity to ``seed``, over all terms of it; 0 for used ones that are no longer indexed."""
         terms = self.terms[seed]
-        spans = [slice(a, b) for a, b in zip(self.first[terms].tolist(), self.first[terms + 1].tolist())]
-        owner = np.concatenate([self.owner[s] for s in spans])
-        return np.bincount(owner, np.concatenate([self.weight[s] for s in spans]), self.size)
+        terms = terms[terms < len(self.column)]
+        column = self.column[terms]
+        chosen = np.zeros(self.matrix.shape[1], np.float32)
+        chosen[column[column >= 0]] = 1
+        rare = terms[column < 0]
+        spans = [slice(a, b) for a, b in zip(self.first[rare].tolist(), self.first[rare + 1].tolist()) if a < b]
+        own = (self.matrix @ chosen).astype(np.float64)
+        if spans:
+            own += np.bincount(np.concatenate([self.owner[s] for s in spans]), np.concatenate([self.weight[s] for s in spans]), len(own))
+        result = np.zeros(len(self.unused))
+        result[self.members] = own
+        return result
 
 
 def pack_shard(documents: list[np.ndarray], window: int, idf: np.ndarray, mean_length: float) -> Iterator[tuple[int, int, int, int, int]]:
     """Pieces as (document, start, length, sequence, offset), each document whole and once."""
     index = NeighbourIndex(documents, idf, mean_length)
-    unused = np.ones(len(documents), bool)
     following, sequence, offset, ranked = 0, 0, 0, None
     current = 0
     while True:
-        unused[current] = False
+        index.use(current)
         start, left = 0, len(documents[current])
         while left:
             length = min(left, window - offset)
@@ -100,10 +139,10 @@ def pack_shard(documents: list[np.ndarray], window: int, idf: np.ndarray, mean_l
                 sequence, offset, ranked = sequence + 1, 0, None
         if ranked is None:  # the document that opened this window, or closed the last one, is the seed
             ranked = index.scores(current)
-        ranked[~unused] = -1
+        ranked[~index.unused] = -1
         current = int(ranked.argmax())
         if ranked[current] <= 0:
-            while following < len(documents) and not unused[following]:
+            while following < len(documents) and not index.unused[following]:
                 following += 1
             if following == len(documents):
                 return
@@ -169,28 +208,32 @@ def _tokenizer(key: str, text: str, tokenizer_dir: str):
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How many documents have each token id."""
-    counts = np.zeros(0, np.int64)
+    counts, place = np.zeros(0, np.int64), np.zeros(0, np.int64)
     for batch in batches:
         for ids in batch.column("_ids").to_pylist():
-            terms = np.unique(np.frombuffer(ids, np.uint32))
-            if terms[-1] >= len(counts):
-                counts = np.pad(counts, (0, int(terms[-1]) + 1 - len(counts)))
-            counts[terms] += 1
+            ids = np.frombuffer(ids, np.uint32)
+            if (most := int(ids.max())) >= len(counts):
+                counts, place = (np.pad(x, (0, most + 1 - len(x))) for x in (counts, place))
+            counts[distinct_terms(ids, place)] += 1
     terms = np.flatnonzero(counts)
     yield pa.RecordBatch.from_arrays([pa.array(terms.astype(np.int32)), pa.array(counts[terms])], names=["term", "docs"])
 
 
 def _sorter(spread: np.ndarray):
     # The place of each term from the rarest on, as bytes that sort like numbers. Terms of one document relate it to none.
-    place = np.empty(len(spread), ">u4")
+    place = np.empty(len(spread), np.uint32)
     place[np.argsort(spread, kind="stable")] = np.arange(len(spread))
+    seen = np.zeros(len(spread), np.int64)
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rare = []
             for ids in batch.column("_ids").to_pylist():
-                terms = np.unique(np.frombuffer(ids, np.uint32))
-                rare.append(np.sort(place[terms[spread[terms] > 1]])[:RARE_TERMS].tobytes())
+                terms = distinct_terms(np.frombuffer(ids, np.uint32), seen)
+                ranks = place[terms[spread[terms] > 1]]
+                if len(ranks) > RARE_TERMS:
+                    ranks = np.partition(ranks, RARE_TERMS)[:RARE_TERMS]
+                rare.append(np.sort(ranks).astype(">u4").tobytes())
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(rare, pa.binary())], names=[*batch.schema.names, "_rare"])
 
     return sort
