@@ -2,9 +2,9 @@
 
 Every window of k words is an edge, from its first k - 1 words to its last. Edges that follow
 each other in a document and have one anchor form a path. Equal paths are
-compacted into one, with the coordinates of its first source; only edges
-that lie on several distinct paths, where the graph branches, are compared one by one. An
-edge's first source then tells which of its other occurrences repeat it.
+compacted into one, with the coordinates of its first source. Only where compacted paths may branch off
+each other, or run through an edge twice, are their edges read again at these coordinates and compared one by one. The
+first source of a path or edge then tells which of its other occurrences repeat it.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm import repeats
 from strata.llm.buffers import text_slices
-from strata.llm.hashing import mixed, ragged, span_hashes, words
+from strata.llm.hashing import mixed, ragged, sliding_minimum, span_hashes, words
 from strata.llm.staging import Staging
 
 #: Words whose hashes choose a window's anchor.
@@ -40,12 +40,27 @@ def remove_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "t
     shared = staging.keep(repeats.shared_anchors(anchors, within_document=True), "shared")
     paths = staging.keep(
         repeats.with_marks(texts.select("_doc", "text"), shared).mapInArrow(
-            _paths(length), "anchor bigint, _doc bigint, start bigint, edges array<bigint>"
+            _paths(length), "anchor bigint, path bigint, size int, loops boolean, _doc bigint, start bigint"
         ),
         "paths",
     )
-    spans = staging.keep(_repeated_spans(paths, length), "spans")
-    staging.drop("shared", "paths")
+    staging.drop("shared")
+    same = ["anchor", "path", "size"]
+    compacted = staging.keep(
+        paths.groupBy(same).agg(F.min(F.struct("_doc", "start")).alias("source"), F.first("loops").alias("loops")).select(*same, "loops", "source.*"),
+        "compacted",
+    )
+    edges = staging.keep(
+        repeats.with_marks(texts.select("_doc", "text"), _branching(compacted)).mapInArrow(
+            _edges(length), "anchor bigint, edge bigint, _doc bigint, start bigint"
+        ),
+        "edges",
+    )
+    copies = _later_places(paths, compacted, same, F.col("start") + F.col("size") + length - 1)
+    firsts = edges.groupBy("anchor", "edge").agg(F.min(F.struct("_doc", "start")).alias("source"), F.count("edge").alias("n"))
+    met = _later_places(edges, firsts.filter("n > 1").select("anchor", "edge", "source.*"), ["anchor", "edge"], F.col("start") + length)
+    spans = staging.keep(copies, "copied-paths").unionByName(staging.keep(met, "copied-edges"))
+    staging.drop("paths", "compacted", "edges")
     kind = docs.schema[key].dataType.simpleString()
     return (
         repeats.with_marks(texts, spans)
@@ -54,25 +69,26 @@ def remove_repeated_phrases(docs: DataFrame, key: str = "doc_id", text: str = "t
     )
 
 
-def _repeated_spans(paths: DataFrame, length: int) -> DataFrame:
-    """The spans of words (``_doc``, ``start``, ``end``) that have an earlier source."""
-    place = F.struct("_doc", "start")
-    compacted = paths.groupBy("anchor", "edges").agg(F.min(place).alias("source"))
-    copies = (
-        paths.join(compacted, ["anchor", "edges"])
-        .filter(place != F.col("source"))
-        .select("_doc", "start", (F.col("start") + F.size("edges") + length - 1).alias("end"))
-    )
-    edges = compacted.select("anchor", "source", F.posexplode("edges").alias("step", "edge")).select(
-        "anchor", "edge", F.struct(F.col("source._doc"), (F.col("source.start") + F.col("step")).alias("start")).alias("place")
-    )
-    branching = edges.groupBy("anchor", "edge").agg(F.min("place").alias("source"), F.count("edge").alias("n")).filter("n > 1")
-    met = (
-        edges.join(branching, ["anchor", "edge"])
-        .filter(F.col("place") != F.col("source"))
-        .select("place._doc", "place.start", (F.col("place.start") + length).alias("end"))
-    )
-    return copies.unionByName(met)
+def _branching(compacted: DataFrame) -> DataFrame:
+    """The compacted paths that may share edges with another one, or go through an edge twice."""
+    crossed = compacted.groupBy("anchor").agg(F.count("path").alias("n"), F.max("loops").alias("loops")).filter("n > 1 OR loops")
+    return compacted.join(crossed.select("anchor"), "anchor", "left_semi").select("_doc", "start", "size", "anchor")
+
+
+def _later_places(places: DataFrame, sources: DataFrame, same: list[str], end: Column) -> DataFrame:
+    """The spans of words (``_doc``, ``start``, ``end``) of all places but the first of each group."""
+    first = sources.select(*same, F.col("_doc").alias("first_doc"), F.col("start").alias("first_start"))
+    return places.join(first, same).filter("_doc != first_doc OR start != first_start").select("_doc", "start", end.alias("end"))
+
+
+def _loops(edges: np.ndarray, run: np.ndarray, runs: int) -> np.ndarray:
+    """Which runs of edges go through one of them twice."""
+    own = edges ^ mixed(run.astype(np.uint64))
+    order = np.argsort(own)
+    again = order[1:][own[order[1:]] == own[order[:-1]]]
+    result = np.zeros(runs, bool)
+    result[run[again]] = True
+    return result
 
 
 def _anchors(length: int):
@@ -82,10 +98,7 @@ def _anchors(length: int):
             text, start, number, anchor = repeats.anchor_runs(hashes, first, length, GRAM)
             # A run that holds the same window twice counts as two.
             run = np.repeat(np.arange(len(number)), number)
-            window = span_hashes(hashes, length)[ragged(start, number)] ^ mixed(run.astype(np.uint64))
-            ranked = np.sort(window)
-            times = np.ones(len(number), np.int64)
-            times[run[np.isin(window, ranked[1:][ranked[1:] == ranked[:-1]])]] = 2
+            times = 1 + _loops(span_hashes(hashes, length)[ragged(start, number)], run, len(number))
             doc = rows.column("_doc").to_numpy()[text].repeat(times)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc), pa.array(anchor.view(np.int64).repeat(times))], names=["_doc", "anchor"]
@@ -104,16 +117,62 @@ def _paths(length: int):
             doc, anchor = rows.column("_doc").to_numpy()[text], anchor.view(np.int64)
             own = repeats.marked(doc, anchor, mark_doc, mark_anchor)
             text, start, number, anchor, doc = (x[own] for x in (text, start, number, anchor, doc))
-            edges = span_hashes(hashes, length).view(np.int64)[ragged(start, number)]
-            ends = np.concatenate([[0], np.cumsum(number)]).astype(np.int32)
+            if not len(number):
+                continue
+            edges = span_hashes(hashes, length)[ragged(start, number)]
+            run = np.repeat(np.arange(len(number)), number)
+            bounds = np.cumsum(number) - number
+            step = (np.arange(len(edges)) - bounds[run]).astype(np.uint64)
+            path = np.add.reduceat(mixed(edges + mixed(step + np.uint64(1))), bounds)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(anchor), pa.array(doc), pa.array(start - first[text]), pa.ListArray.from_arrays(ends, edges)],
-                names=["anchor", "_doc", "start", "edges"],
+                [
+                    pa.array(anchor),
+                    pa.array(path.view(np.int64)),
+                    pa.array(number.astype(np.int32)),
+                    pa.array(_loops(edges, run, len(number))),
+                    pa.array(doc),
+                    pa.array(start - first[text]),
+                ],
+                names=["anchor", "path", "size", "loops", "_doc", "start"],
             )
 
     return read
 
 
+def _edges(length: int):
+    """The edges of marked paths, each with its place."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets, mark_doc, (start, size, anchor) in repeats.marked_texts(batches, ["start", "size", "anchor"]):
+            if not len(mark_doc):
+                continue
+            hashes, _, _, first = words(data, offsets)
+            edges = span_hashes(hashes, length).view(np.int64)
+            anchors = sliding_minimum(span_hashes(hashes, GRAM), length - GRAM + 1).view(np.int64)
+            doc = rows.column("_doc").to_numpy()
+            low, high = np.searchsorted(mark_doc, doc), np.searchsorted(mark_doc, doc, "right")
+            text, mark = np.repeat(np.arange(len(doc)), high - low), ragged(low, high - low)
+            # Of rows that repeat a key, only those with the path at this place count.
+            fits = start[mark] + size[mark] + length - 1 <= np.diff(first)[text]
+            text, mark = text[fits], mark[fits]
+            own = anchors[first[text] + start[mark]] == anchor[mark]
+            text, mark = text[own], mark[own]
+            for part in np.array_split(np.arange(len(mark)), len(mark) // 50_000 + 1):
+                t, m = text[part], mark[part]
+                places = ragged(first[t] + start[m], size[m])
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array(anchor[m].repeat(size[m])),
+                        pa.array(edges[places]),
+                        pa.array(doc[t].repeat(size[m])),
+                        pa.array(places - first[t].repeat(size[m])),
+                    ],
+                    names=["anchor", "edge", "_doc", "start"],
+                )
+
+    return read
+
+
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, data, offsets, mark_doc, (start, end) in repeats.marked_texts(batches, ["start", "end"]):
         _, opens, closes, first = words(data, offsets)
