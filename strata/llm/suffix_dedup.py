@@ -1,10 +1,8 @@
 """Removal of byte strings that an earlier document already has, by suffix order.
 
-In the sorted order of all suffixes, the longest match of a suffix with earlier
-text is with its previous or next neighbour of smaller position. For a fixed
-length, suffixes that share their first bytes stand together, and one of them has an
-earlier match exactly if it isn't from the first document among them. So only
-suffixes that may be repeated are sorted, each in the task of its anchor.
+In the sorted order of suffixes, the longest match of a suffix with earlier text (its longest previous factor) is
+with its previous or its next neighbour of smaller position. Equal strings have equal anchors, so only suffixes that may
+be repeated are sorted, each in the task of its anchor, and positions are documents.
 """
 
 from __future__ import annotations
@@ -84,8 +82,37 @@ def _suffixes(length: int):
     return read
 
 
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each place, the nearest one before it with a smaller value, or -1."""
+    found = np.arange(-1, len(values) - 1)
+    open_ = np.flatnonzero(found >= 0)
+    while len(open_ := open_[values[found[open_]] >= values[open_]]):
+        # What lies between a place and the one found for it so far is no smaller, so it can be skipped.
+        found[open_] = found[found[open_]]
+        open_ = open_[found[open_] >= 0]
+    return found
+
+
+def longest_previous_factors(suffixes: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """How many first bytes each suffix has in common with one of smaller position, at most.
+
+    ``suffixes`` are byte strings of one length in suffix order. The longest match of each is with its previous or its next
+    neighbour of smaller position.
+    """
+    count = len(suffixes)
+    content = suffixes.view(np.uint8).reshape(count, -1)
+    longest = np.zeros(count, np.int64)
+    for neighbour in (previous_smaller(position), count - 1 - previous_smaller(position[::-1])[::-1]):
+        own = np.flatnonzero((neighbour >= 0) & (neighbour < count))
+        for part in np.array_split(own, len(own) // 100_000 + 1):
+            differs = content[part] != content[neighbour[part]]
+            common = np.where(differs.any(axis=1), differs.argmax(axis=1), content.shape[1])
+            longest[part] = np.maximum(longest[part], common)
+    return longest
+
+
 def _earlier_matches(length: int):
-    """Sort the suffixes of each anchor and tell those with an equal one of an earlier document.
+    """Sort the suffixes of each anchor and tell those that an earlier document has in full.
 
     Rows arrive by anchor and document. Of an anchor that goes on in the next batch, only the rows
     that brought something new are carried on.
@@ -106,10 +133,8 @@ def _earlier_matches(length: int):
             strings = np.lib.stride_tricks.sliding_window_view(data, length)[places].reshape(-1).view(f"S{length}")
             order = np.argsort(strings, kind="stable")  # suffix order; equal ones by document
             ranked = strings[order]
-            new = np.concatenate([[True], ranked[1:] != ranked[:-1]])
-            owner = doc[row[order]]
             later = np.empty(len(order), bool)
-            later[order] = owner > owner[np.flatnonzero(new)][np.cumsum(new) - 1]
+            later[order] = longest_previous_factors(ranked, doc[row[order]]) == length
             # Runs of matched suffixes within a row become spans.
             bounds = np.concatenate([[0], np.cumsum(number)])[:-1]
             opens, closes = later.copy(), later.copy()
