@@ -84,12 +84,16 @@ def _suffixes(length: int):
 
 def previous_smaller(values: np.ndarray) -> np.ndarray:
     """For each place, the nearest one before it with a smaller value, or -1."""
-    found = np.arange(-1, len(values) - 1)
-    open_ = np.flatnonzero(found >= 0)
-    while len(open_ := open_[values[found[open_]] >= values[open_]]):
-        # What lies between a place and the one found for it so far is no smaller, so it can be skipped.
-        found[open_] = found[found[open_]]
-        open_ = open_[found[open_] >= 0]
+    ranks = np.unique(values, return_inverse=True)[1].astype(np.int32)
+    least = [ranks]  # least[k][i] is the least of the 2**k values from i on
+    while 2 << (len(least) - 1) <= len(ranks):
+        width = 1 << (len(least) - 1)
+        least.append(np.minimum(least[-1][:-width], least[-1][width:]))
+    found = np.arange(len(ranks)) - 1
+    for k in reversed(range(len(least))):
+        start = found - (1 << k) + 1
+        inside = np.flatnonzero(start >= 0)
+        found[inside[least[k][start[inside]] >= ranks[inside]]] -= 1 << k
     return found
 
 

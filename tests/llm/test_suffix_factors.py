@@ -10,7 +10,7 @@ import pytest
 from strata.llm.suffix_dedup import longest_previous_factors, previous_smaller
 
 
-@pytest.mark.parametrize("values", [[], [3], [2, 2, 2, 2], [1, 2, 3, 4], [4, 3, 2, 1], [5, 1, 4, 4, 2, 6, 2, 0, 7]])
+@pytest.mark.parametrize("values", [[], [3], [2, 2, 2, 2], [1, 2, 3, 4], [4, 3, 2, 1], [5, 1, 4, 4, 2, 6, 2, 0, 7], [*range(3, 40), *range(2, 40), 1]])
 def test_previous_smaller_is_the_nearest(values):
     expected = [max((j for j in range(i) if values[j] < v), default=-1) for i, v in enumerate(values)]
     assert previous_smaller(np.array(values, np.int64)).tolist() == expected
