@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.functions.inference import narrowest_type
-from strata.plans import forecast
+from strata.plans import discovery, forecast
 from strata.plans.discovery import REFERENCE_TABLES, discover_references, find_dependencies, find_references
 from strata.sources.tables import table_overwrite, table_scan, table_versions
 from strata.streaming import finish
@@ -136,3 +136,17 @@ def test_dependencies_agree_with_trying_all_sets(spark, odd, table):
 def test_dependencies_of_tables_without_repeats(spark):
     assert find_dependencies(spark.createDataFrame([], "a string, b string")) == []
     assert find_dependencies(spark.createDataFrame([("x", None)], "a string, b string")) == []
+
+
+def test_dependencies_counted_in_parts_are_the_same_and_read_fewer_rows(spark, monkeypatch):
+    rows = [(str(n // 2 if n < 400 else n), str(n % 40), str(n % 40 // 4), str(n * 7919 % 1013), None if n % 9 else "x") for n in range(4000)]
+    df = spark.createDataFrame(rows, "nearly_key string, zip string, state string, noise string, mark string")
+    whole = find_dependencies(df)
+    assert ("zip", "state", 3960, 0) in whole
+    monkeypatch.setattr(discovery, "_SMALL_TABLE", 0)
+    read = []
+    kept_rules = discovery._kept_rules
+    monkeypatch.setattr(discovery, "_kept_rules", lambda rows, total, rules, broken: read.append((total, {own for own, _ in rules})) or kept_rules(rows, total, rules, broken))
+    assert sorted(find_dependencies(df)) == sorted(whole)
+    # Only 400 rows share their nearly_key with another one.
+    assert {total for total, sets in read if any("nearly_key" in own for own in sets)} == {400}
