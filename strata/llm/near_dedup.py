@@ -39,8 +39,8 @@ SHORT = 20
 FEW = 16
 #: Times that the texts of a sketch are all aligned with one of them.
 HUBS = 2
-#: Counters, as a power of two, that tell rare k-mers from frequent ones.
-COUNTER_BITS = 18
+#: Counters, as a power of two, that tell rare k-mers from frequent ones, and those of a single text from shared ones.
+COUNTER_BITS = 22
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -266,7 +266,7 @@ class _Linking:
 
 
 def _kmer_counts(texts: DataFrame) -> np.ndarray:
-    """About how often each k-mer occurs, by the leading bits of its hash. Rare ones may share a counter."""
+    """About how often each k-mer occurs, by the leading bits of its hash. Some share a counter, so none occurs more often than it says."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.int64)
@@ -275,8 +275,9 @@ def _kmer_counts(texts: DataFrame) -> np.ndarray:
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["counter", "seen"])
 
-    counts = np.zeros(1 << COUNTER_BITS, np.int64)
-    found = texts.select("text").mapInArrow(count, "counter bigint, seen bigint").groupBy("counter").agg(F.sum("seen").alias("seen")).toPandas()
+    counts = np.ones(1 << COUNTER_BITS, np.int32)
+    seen = texts.select("text").mapInArrow(count, "counter bigint, seen bigint").groupBy("counter").agg(F.sum("seen").alias("seen"))
+    found = seen.filter("seen > 1").select(F.col("counter").cast("int"), F.least("seen", F.lit(2**31 - 1)).cast("int").alias("seen")).toPandas()
     counts[found["counter"].to_numpy()] = found["seen"].to_numpy()
     return counts
 
@@ -285,28 +286,35 @@ def _counter(kmers: np.ndarray) -> np.ndarray:
     return (kmers >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def _shared_rarest(kmers: np.ndarray, counts: np.ndarray, similarity: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those of a text's rarest k-mers that may occur again, after their places by rarity."""
+    own, seen = labelled(kmers), counts[_counter(kmers)]
+    rarest = np.lexsort((own, seen))[: len(own) - math.ceil(similarity * len(own) - 1e-9) + 1]
+    places = np.flatnonzero(seen[rarest] > 1)
+    return places, own[rarest[places]]
+
+
 def _rarest(counts: np.ndarray, similarity: float):
     """Each text's rarest k-mers, so many that any similar text has one of them among its own rarest.
 
+    Those that occur only once in all texts are left out, as no pair can have them in common.
     ``rest`` counts the k-mers from there on. A pair whose first common k-mer leaves too few can't be similar.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches, "text", 1 << 20):
             found = kmer_hashes(data, offsets)
-            own = [labelled(kmers) for kmers in found]
-            rarest = [
-                k[np.lexsort((k, counts[_counter(kmers)]))[: len(k) - math.ceil(similarity * len(k) - 1e-9) + 1]] for k, kmers in zip(own, found)
-            ]
-            sizes = [len(r) for r in rarest]
+            shared = [_shared_rarest(kmers, counts, similarity) for kmers in found]
+            sizes = [len(places) for places, _ in shared]
             content = np.array([_content(kmers) for kmers in found], np.int64)
+            length = np.array([len(kmers) for kmers in found], np.int32).repeat(sizes)
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column("_doc").take(pa.array(np.repeat(np.arange(len(sizes)), sizes))),
                     pa.array(content.repeat(sizes)),
-                    pa.array(np.array([len(k) for k in own], np.int32).repeat(sizes)),
-                    pa.array(np.concatenate([len(k) - np.arange(size, dtype=np.int32) for k, size in zip(own, sizes)]).astype(np.int32)),
-                    pa.array(np.concatenate(rarest).view(np.int64)),
+                    pa.array(length),
+                    pa.array(length - np.concatenate([places for places, _ in shared]).astype(np.int32)),
+                    pa.array(np.concatenate([rarest for _, rarest in shared]).view(np.int64)),
                 ],
                 names=["_doc", "content", "kmers", "rest", "sketch"],
             )

@@ -6,8 +6,10 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from strata.llm import near_dedup
+from strata.llm.buffers import text_slices
 
 WORDS = np.array([f"w{n}" for n in range(3000)])
 
@@ -73,3 +75,17 @@ def test_every_similar_pair_shares_a_class(spark):
         for a, b in similar:
             root[a] = root[b] = min(root[a], root[b])
     assert all(root[c] == root[n] for n, c in classes.items())
+
+
+def test_only_kmers_of_several_texts_are_compared(spark):
+    rng = np.random.default_rng(3)
+    passage = rng.choice(WORDS, 100).tolist()
+    texts = [" ".join(passage + rng.choice(WORDS, 60).tolist()) for _ in range(50)]
+    texts += [" ".join(edited(rng, t.split(), 2)) for t in texts[:5]]
+    counts = near_dedup._kmer_counts(spark.createDataFrame([(t,) for t in texts], "text string"))
+    batch = pa.RecordBatch.from_pydict({"_doc": list(range(len(texts))), "text": texts})
+    rows = [row for found in near_dedup._rarest(counts, 0.8)(iter([batch])) for row in found.to_pylist()]
+    _, data, offsets = next(text_slices(iter([batch]), "text"))
+    holders = Counter(k for kmers in near_dedup.kmer_hashes(data, offsets) for k in kmers.view(np.int64).tolist())
+    assert {row["_doc"] for row in rows} == {*range(5), *range(50, 55)}
+    assert min(holders[row["sketch"]] for row in rows) == 2
