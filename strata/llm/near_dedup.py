@@ -41,6 +41,8 @@ FEW = 16
 HUBS = 2
 #: Counters, as a power of two, that tell rare k-mers from frequent ones, and those of a single text from shared ones.
 COUNTER_BITS = 22
+#: Bits, as a power of two, that tell which texts are compared at all.
+MARK_BITS = 24
 _SEEDS = np.random.default_rng(5).integers(0, 1 << 63, SKETCHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -151,11 +153,16 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     sketches = staging.keep(texts.mapInArrow(_sketches, "_doc bigint, content bigint, kmers int, number int, sketch bigint"), "sketches")
     copies = staging.keep(_copies(sketches), "copies")
     members = staging.keep(_members(sketches.withColumn("rest", F.col("kmers"))), "members")
-    met = members.select("_doc").union(copies.select("_doc")).union(copies.select("other")).distinct()
-    compared = staging.keep(texts.join(met, "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared")
+    # Equal k-mers are a link without another look at the texts, unless a key has several rows, of which only the least text counts.
+    repeated = texts.groupBy("_doc").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1").select("_doc")
+    doubtful = copies.join(repeated, "_doc", "left_semi").union(copies.join(repeated.withColumnRenamed("_doc", "other"), "other", "left_semi").select("_doc", "other"))
+    doubtful = staging.keep(doubtful.distinct(), "doubtful-copies")
+    met = members.select("_doc").union(doubtful.select("_doc")).union(doubtful.select("other")).distinct()
+    met = staging.keep(met, "met")
     staging.drop("sketches")
+    compared = staging.keep(_probably_in(texts, met).join(met, "_doc").groupBy("_doc").agg(F.min("text").alias("text")), "compared")
 
-    linking = _Linking(staging, compared, similarity, copies)
+    linking = _Linking(staging, compared, similarity, copies, doubtful)
     many = linking.join_members(members, FEW, "sketch")
     if not many.isEmpty():
         counts = _kmer_counts(compared.join(many, "_doc", "left_semi"))
@@ -177,6 +184,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
     )
 
 
+def _probably_in(texts: DataFrame, docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` and a few others, found without moving any text.
+
+    Each document marks one of 2 ** MARK_BITS bits by its hash, so what is broadcast doesn't grow with the input.
+    """
+    mark = F.pmod(F.xxhash64("_doc"), F.lit(1 << MARK_BITS))
+    bit = (mark % 64).cast("int")
+    marks = docs.select(F.shiftright(mark, 6).alias("_word"), bit.alias("bit")).groupBy("_word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("_bits"))
+    found = texts.join(F.broadcast(marks), F.shiftright(mark, 6) == F.col("_word"))
+    return found.filter(F.getbit("_bits", bit) == 1).select(*texts.columns)
+
+
 def _copies(sketches: DataFrame) -> DataFrame:
     """Pairs (``_doc``, ``other``) of each document with the first one of the same k-mers."""
     copies = sketches.filter("number = 0").select("_doc", "content")
@@ -204,9 +223,12 @@ def _classes(links: DataFrame) -> DataFrame:
 class _Linking:
     """Verified links between documents, and the classes they make, while candidates are aligned."""
 
-    def __init__(self, staging: Staging, compared: DataFrame, similarity: float, copies: DataFrame):
+    def __init__(self, staging: Staging, compared: DataFrame, similarity: float, copies: DataFrame, doubtful: DataFrame):
         self.staging, self.compared, self.similarity = staging, compared, similarity
-        self.links, self.done = self._verified(copies, "links"), copies
+        self.links, self.done = copies, copies
+        if not doubtful.isEmpty():
+            certain = copies.join(doubtful, ["_doc", "other"], "left_anti")
+            self.links = staging.keep(certain.union(self._verified(doubtful, "doubtful-links")), "links")
         self.classes = _classes(self.links)
 
     def _verified(self, pairs: DataFrame, name: str) -> DataFrame:

@@ -89,3 +89,18 @@ def test_only_kmers_of_several_texts_are_compared(spark):
     holders = Counter(k for kmers in near_dedup.kmer_hashes(data, offsets) for k in kmers.view(np.int64).tolist())
     assert {row["_doc"] for row in rows} == {*range(5), *range(50, 55)}
     assert min(holders[row["sketch"]] for row in rows) == 2
+
+
+def test_texts_that_meet_no_other_are_not_moved(spark):
+    texts = spark.range(-5000, 5000).selectExpr("id AS _doc", "'text ' || id AS text")
+    docs = spark.range(-5000, 5000, 100).selectExpr("id AS _doc")
+    found = {row["_doc"] for row in near_dedup._probably_in(texts, docs).collect()}
+    assert found >= set(range(-5000, 5000, 100)) and len(found) < 110
+
+
+def test_copies_of_a_repeated_key_count_by_its_least_text(spark):
+    rng = np.random.default_rng(4)
+    first, second = (" ".join(rng.choice(WORDS, 40)) for _ in range(2))
+    rows = [(1, "a " + first), (1, "b " + second), (2, "b " + second), (3, "a " + first)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(docs).collect()} == {1: 1, 2: 2, 3: 1}
