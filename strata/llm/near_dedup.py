@@ -39,6 +39,8 @@ SHORT = 20
 FEW = 16
 #: Times that the texts of a sketch are all aligned with one of them.
 HUBS = 2
+#: Texts whose k-mers a task counts, at least.
+TEXTS_PER_TASK = 10_000
 #: Counters, as a power of two, that tell rare k-mers from frequent ones, and those of a single text from shared ones.
 COUNTER_BITS = 22
 #: Bits, as a power of two, that tell which texts are compared at all.
@@ -164,9 +166,12 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", si
 
     linking = _Linking(staging, compared, similarity, copies, doubtful)
     many = linking.join_members(members, FEW, "sketch")
-    if not many.isEmpty():
-        counts = _kmer_counts(compared.join(many, "_doc", "left_semi"))
-        rarest = compared.join(many, "_doc", "left_semi").mapInArrow(_rarest(counts, similarity), "_doc bigint, content bigint, kmers int, rest int, sketch bigint")
+    size = many.count()
+    if size:
+        # A k-mer that many texts of a task have is handed on once.
+        quoting = compared.join(many, "_doc", "left_semi").coalesce(max(8, size // TEXTS_PER_TASK))
+        counts = _kmer_counts(quoting)
+        rarest = quoting.mapInArrow(_rarest(counts, similarity), "_doc bigint, content bigint, kmers int, rest int, sketch bigint")
         linking.join_members(staging.keep(_members(staging.keep(rarest, "rarest")), "rare-members"), None, "rare")
     links, classes = linking.links, linking.classes
     ends = links.select("_doc").union(links.select("other"))

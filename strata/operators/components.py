@@ -13,6 +13,8 @@ high-degree node is handled by partial aggregation and adaptive skew joins
 rather than by one task holding all its edges. The rounds converge to stars
 whose centres are the smallest node of each component, in O(log^2 n) rounds.
 Each round is checkpointed to the session's checkpoint folder to cut lineage.
+The steps of a small graph run in a few tasks each, however many shuffle
+partitions the session has: most of them would be empty, but each costs files.
 """
 
 from __future__ import annotations
@@ -22,29 +24,38 @@ from pyspark.sql import functions as F
 
 from strata.sources.storage import checkpoint_root
 
+#: Edges up to which a graph is held in SMALL_PARTITIONS partitions.
+SMALL = 1_000_000
+SMALL_PARTITIONS = 8
 
-def _smallest_lower_neighbour(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
 
+def _gathered(df: DataFrame, small: bool) -> DataFrame:
+    return df.coalesce(SMALL_PARTITIONS) if small else df
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    m = _smallest_lower_neighbour(edges).withColumnRenamed("hi", "node")
+
+def _smallest_lower_neighbour(edges: DataFrame, small: bool) -> DataFrame:
+    return _gathered(edges.groupBy("hi").agg(F.min("lo").alias("m")), small)
+
+
+def _large_star(edges: DataFrame, small: bool) -> DataFrame:
+    m = _smallest_lower_neighbour(edges, small).withColumnRenamed("hi", "node")
     joined = edges.join(m, edges["lo"] == m["node"], "left")
-    return joined.select(edges["hi"], F.coalesce(m["m"], edges["lo"]).alias("lo")).distinct()
+    moved = joined.select(edges["hi"], F.coalesce(m["m"], edges["lo"]).alias("lo"))
+    return _gathered(_gathered(moved, small).distinct(), small)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    m = _smallest_lower_neighbour(edges)
+def _small_star(edges: DataFrame, small: bool) -> DataFrame:
+    m = _smallest_lower_neighbour(edges, small)
     moved = edges.join(m, "hi").select(F.col("lo").alias("hi"), F.col("m").alias("lo")).filter(F.col("hi") != F.col("lo"))
     centre = m.select("hi", F.col("m").alias("lo"))
-    return moved.unionByName(centre).distinct()
+    return _gathered(_gathered(moved.unionByName(centre), small).distinct(), small)
 
 
-def _same_edges(a: DataFrame, b: DataFrame) -> bool:
+def _same_edges(a: DataFrame, b: DataFrame, small: bool) -> bool:
     # Both sides are distinct sets: equal counts and no edge of one missing from the other.
     if a.count() != b.count():
         return False
-    return a.join(b, ["hi", "lo"], "left_anti").isEmpty()
+    return _gathered(a.join(b, ["hi", "lo"], "left_anti"), small).isEmpty()
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -60,11 +71,14 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct()
         .checkpoint()
     )
+    small = current.count() <= SMALL
+    current = _gathered(current, small)
     while True:
-        following = _small_star(_large_star(current)).checkpoint()
-        if _same_edges(following, current):
+        following = _small_star(_large_star(current, small), small).checkpoint()
+        if _same_edges(following, current, small):
             break
         current = following
-    roots = current.select(F.col("lo").alias("node")).distinct().withColumn("component", F.col("node"))
+    # All edges are stars now, so no centre is also a leaf.
+    roots = _gathered(current.select(F.col("lo").alias("node")).distinct(), small).withColumn("component", F.col("node"))
     leaves = current.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
-    return leaves.unionByName(roots.join(leaves.select("node"), "node", "left_anti"))
+    return leaves.unionByName(roots)

@@ -90,6 +90,26 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_small_graphs_take_few_tasks(spark):
+    settings = {"spark.sql.shuffle.partitions": "64", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    tracker = spark.sparkContext.statusTracker()
+    chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        spark.sparkContext.setJobGroup("small-graph", "components of a chain")
+        found = {r["node"]: r["component"] for r in connected_components(chain).collect()}
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    stages = {s for job in tracker.getJobIdsForGroup("small-graph") for s in tracker.getJobInfo(job).stageIds}
+    tasks = sum(info.numCompletedTasks for s in stages if (info := tracker.getStageInfo(s)))
+    assert found == dict.fromkeys(range(41), 0)
+    assert 0 < tasks < 1500
+
+
 def test_review_components_on_odd_tables(spark, odd):
     reviews = spark.read.parquet(f"{odd}/order_reviews.parquet").select("review_id", "order_id").collect()
     edges = [("0" + r["order_id"], "1" + r["review_id"]) for r in reviews if r["order_id"] and r["review_id"]]
